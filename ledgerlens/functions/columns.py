@@ -41,6 +41,16 @@ def hour_value(text: str | Column = "TX_TIME") -> Column:
     return F.when(trimmed.rlike(_DECIMAL_TEXT), trimmed.try_cast("double"))
 
 
+def is_out() -> Column:
+    """The row moves money out of the account (DRCR 1)."""
+    return F.col("DRCR") == F.lit(DRCR_OUT)
+
+
+def is_in() -> Column:
+    """The row moves money into the account (DRCR 2)."""
+    return F.col("DRCR") == F.lit(DRCR_IN)
+
+
 def is_early_hour(text: str | Column = "TX_TIME") -> Column:
     """True when the hour text reads as a number from 0 to 6 inclusive; null hours are not early."""
     return F.coalesce(hour_value(text).between(EARLY_HOUR_FIRST, EARLY_HOUR_LAST), F.lit(False))
