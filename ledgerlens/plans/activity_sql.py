@@ -198,3 +198,8 @@ DRCR_DIRECTION_ROWS = "SELECT *, CASE WHEN DRCR = 1 THEN 'out' ELSE 'in' END AS
 EARLY_HOUR_ROWS = f"SELECT * FROM (SELECT *, {_HOUR} AS HOUR FROM sav_txn) WHERE HOUR BETWEEN 0 AND 6"
 
 PARSE_HOUR_LENIENT = f"SELECT TXN_ID, LOAD_TS, TX_TIME, {_HOUR} AS HOUR FROM sav_txn"
+
+STREAM_DAILY_VOLUMES = f"""
+SELECT TX_DATE, COUNT(*) AS ROWS, {_money("DRCR = 1")} AS OUT_AMT, {_money("DRCR = 2")} AS IN_AMT,
+  COUNT(DISTINCT ACCT_NBR) AS ACCOUNTS
+FROM sav_txn GROUP BY 1"""

@@ -62,3 +62,8 @@ SELECT l.ACCT_NBR, l.CUST_ID, COUNT(*) AS LISTED_ROWS, COUNT(l.DATA_DT) AS DATED
                                    AND a.CUST_ID IS NOT DISTINCT FROM l.CUST_ID) AS IN_ACCTS,
   (SELECT COUNT(*) FROM sav_txn t WHERE t.ACCT_NBR = l.ACCT_NBR AND t.CUST_ID = l.CUST_ID) AS TXN_ROWS
 FROM alert_accts l GROUP BY l.ACCT_NBR, l.CUST_ID"""
+
+STREAM_TXN_DEDUPE = f"""
+SELECT {_TXN_COLUMNS} FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY TXN_ID ORDER BY {_ORDER}) AS rn FROM sav_txn
+) WHERE rn = 1"""

@@ -1,0 +1,109 @@
+"""A table that grows by committed batches, for upserts and exactly-once stream output.
+
+Layout below the table folder::
+
+    batch=000000020058/part=result/*.parquet
+    batch=000000020058/part=partials/*.parquet
+    _staging/<batch>-<run>/...
+
+A batch is first written completely under ``_staging`` and then renamed to its
+final ``batch=<id>`` folder in one atomic directory rename. A batch id that is
+already committed is skipped, so replaying a micro-batch after a restart (or
+merging a day twice) changes nothing. Readers see only committed batches;
+``_staging`` is ignored by Spark's readers because of its leading underscore.
+
+Upserted rows are resolved at read time: the row of a key from the highest
+batch wins. Every ``snapshot_every`` batches the full current state is written
+as a snapshot, so a reader never has to look further back than the last one.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlens.session import run_id
+from ledgerlens.sources import files
+
+BATCH = "batch"
+PART = "part"
+
+
+class BatchTable:
+    def __init__(self, spark: SparkSession, root: str, snapshot_every: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.snapshot_every = snapshot_every
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.root}/{BATCH}={batch_id:012d}"
+
+    def committed_ids(self) -> list[int]:
+        prefix = f"{BATCH}="
+        return sorted(int(n[len(prefix):]) for n in files.list_names(self.spark, self.root) if n.startswith(prefix))
+
+    def is_committed(self, batch_id: int) -> bool:
+        return files.exists(self.spark, self._folder(batch_id))
+
+    def begin(self, batch_id: int) -> str:
+        """A fresh staging folder for one attempt at a batch."""
+        return f"{self.root}/_staging/{batch_id:012d}-{run_id()}"
+
+    def write_part(self, staging: str, name: str, df: DataFrame) -> DataFrame:
+        """Write one part of a batch being staged and return it as read back."""
+        path = f"{staging}/{PART}={name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def publish(self, staging: str, batch_id: int) -> bool:
+        """Make a staged batch visible in one atomic rename; False when the id is already committed."""
+        files.make_dirs(self.spark, self.root)
+        return files.rename_dir(self.spark, staging, self._folder(batch_id))
+
+    def commit(self, batch_id: int, parts: dict[str, DataFrame]) -> bool:
+        """Write all parts of one batch and publish them atomically; False when already committed."""
+        if self.is_committed(batch_id):
+            return False
+        staging = self.begin(batch_id)
+        for name, df in parts.items():
+            self.write_part(staging, name, df)
+        return self.publish(staging, batch_id)
+
+    def _batches_with(self, part: str) -> list[int]:
+        prefix = f"{BATCH}="
+        found = files.glob_names(self.spark, f"{self.root}/{BATCH}=*/{PART}={part}", parent_level=1)
+        return sorted(int(n[len(prefix):]) for n in found)
+
+    def _read(self, part: str, from_id: int = 0, only_id: int | None = None) -> DataFrame:
+        rows = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/{BATCH}=*/{PART}={part}")
+        rows = rows.where(F.col(BATCH) == only_id) if only_id is not None else rows.where(F.col(BATCH) >= from_id)
+        return rows.drop(PART)
+
+    def latest(self, part: str, keys: list[str], snapshot_part: str | None = None) -> DataFrame | None:
+        """The newest row per key of ``part``, starting from the last snapshot when there is one.
+
+        Batches are found with one glob listing; older batches are pruned by the
+        ``batch`` partition filter, so only the last snapshot and the upserts after
+        it are read.
+        """
+        with_part = self._batches_with(part)
+        if not with_part:
+            return None
+        start = 0
+        frames = []
+        if snapshot_part:
+            snaps = self._batches_with(snapshot_part)
+            if snaps:
+                start = snaps[-1]
+                frames.append(self._read(snapshot_part, only_id=start))
+        frames.append(self._read(part, from_id=start))
+        rows = reduce(lambda a, b: a.unionByName(b), frames)
+        rest = [c for c in rows.columns if c not in keys and c != BATCH]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in rest]), F.col(BATCH)).alias("r"))
+        return newest.select(*keys, *[F.col(f"r.`{c}`").alias(c) for c in rest])
+
+    def should_snapshot(self, batch_id: int) -> bool:
+        """True for every ``snapshot_every``-th batch."""
+        return len(self.committed_ids()) % self.snapshot_every == self.snapshot_every - 1
