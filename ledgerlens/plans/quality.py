@@ -99,14 +99,21 @@ KEY_COLUMNS = [
 def key_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key hygiene of every key column: nulls, empty strings, stray spaces, non-standard forms, repeats.
 
-    All key columns are stacked into one (table, column, value) relation, counted
-    per distinct value (map-side combined), then summarised per column.
+    Each table is scanned once and its key columns are stacked into one
+    (table, column, value) relation, counted per distinct value (map-side
+    combined), then summarised per column.
     """
+    by_table: dict[str, list[str]] = {}
+    for table, column in KEY_COLUMNS:
+        by_table.setdefault(table, []).append(column)
     parts = [
         src.read_table(spark, tables_dir, table).select(
-            F.lit(table).alias("TABLE_NAME"), F.lit(column).alias("COLUMN_NAME"), F.col(column).alias("V")
+            F.inline(F.array(*[
+                F.struct(F.lit(table).alias("TABLE_NAME"), F.lit(c).alias("COLUMN_NAME"), F.col(c).alias("V"))
+                for c in columns
+            ]))
         )
-        for table, column in KEY_COLUMNS
+        for table, columns in by_table.items()
     ]
     values = reduce(DataFrame.unionByName, parts)
     per_value = values.groupBy("TABLE_NAME", "COLUMN_NAME", "V").agg(F.count(F.lit(1)).alias("N"))

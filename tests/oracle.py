@@ -47,15 +47,20 @@ def _key(row):
     return tuple((v is None, str(type(v)), v if not isinstance(v, float) else round(v, 6)) for v in row)
 
 
-def assert_matches(df, tables_dir: str, sql: str, ordered: bool = False, rel: float = 1e-9) -> None:
-    """Assert the DataFrame has the SQL result's columns and the same multiset of rows."""
+def assert_matches(df, tables_dir: str, sql: str, order_keys: int = 0, rel: float = 1e-9) -> None:
+    """Assert the DataFrame has the SQL result's columns and the same multiset of rows.
+
+    With ``order_keys`` = n, the first n columns must also come in the same order
+    as in the SQL result (rows that tie on them may come in any order).
+    """
     names, expected = duck_rows(tables_dir, sql)
     assert [c.lower() for c in df.columns] == [n.lower() for n in names], (df.columns, names)
     got = [tuple(_norm(v) for v in r) for r in df.collect()]
     want = [tuple(_norm(v) for v in r) for r in expected]
     assert len(got) == len(want), (len(got), len(want))
-    if not ordered:
-        got, want = sorted(got, key=_key), sorted(want, key=_key)
+    if order_keys:
+        assert [g[:order_keys] for g in got] == [w[:order_keys] for w in want]
+    got, want = sorted(got, key=_key), sorted(want, key=_key)
     for g, w in zip(got, want):
         assert len(g) == len(w)
         assert all(_close(a, b, rel) for a, b in zip(g, w)), (g, w)

@@ -31,6 +31,10 @@ def test_job_matches_reference_sql(spark, request, which, job, reference):
     assert_matches(job(spark, tables_dir), tables_dir, reference)
 
 
+def test_sorted_feature_table_matches_reference_order(spark, odd_dir):
+    assert_matches(jobs.account_features_sorted(spark, odd_dir), odd_dir, sql.ACCOUNT_FEATURES_SORTED, order_keys=2)
+
+
 def test_sorted_feature_table_is_ordered(spark, odd_dir):
     rows = jobs.account_features_sorted(spark, odd_dir).select("ACCT_NBR", "CUST_ID").collect()
     keys = [((r[0] is None, r[0] or ""), (r[1] is None, r[1] or "")) for r in rows]
