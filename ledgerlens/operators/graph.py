@@ -85,7 +85,7 @@ def weighted_pagerank(
     ``edges`` holds SRC, DST and WEIGHT (summed per pair). Iterates until no
     node's rank changes by more than ``tolerance`` relative; the distance to the
     fixed point is then below tolerance * damping / (1 - damping), relative. The node count, the largest
-    change and the dangling mass are single numbers brought to the driver each
+    change and the dangling mass are single numbers brought to the Spark driver each
     round (one action per round); all per-node work stays distributed.
     """
     n = nodes.count()

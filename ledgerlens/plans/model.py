@@ -126,7 +126,7 @@ def account_behaviour_clusters(spark: SparkSession, tables_dir: str, k: int = 6,
     """Segment accounts with transactions by standardized behaviour (k-means on log-scaled features).
 
     Returns ACCT_NBR, CUST_ID, y, CLUSTER and DISTANCE (to the cluster centre,
-    in standardized units), so reviewers can look at the far members of each segment.
+    in standardized units), so analysts can look at the far members of each segment.
     """
     work_root(spark)
     table = build_raw_features(spark, tables_dir).where(F.col("TXN_COUNT").isNotNull())

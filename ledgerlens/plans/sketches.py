@@ -50,7 +50,7 @@ def heavy_hitter_counterparties(spark: SparkSession, tables_dir: str, share: flo
     """Counterparty accounts in at least 1% of all rows that name a counterparty, with their row counts.
 
     Counts are exact (a partial-aggregated ``groupBy``); only the total row count,
-    a single number, is brought to the driver to set the threshold.
+    a single number, is brought to the Spark driver to set the threshold.
     """
     rows = src.read_transactions(spark, tables_dir).where(F.col("OWN_TRANS_ACCT").isNotNull())
     total = rows.count()

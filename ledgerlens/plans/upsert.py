@@ -47,7 +47,7 @@ def features_table(table: BatchTable) -> DataFrame | None:
 def run_daily_upsert(spark: SparkSession, transactions: DataFrame, table_root: str, cutoff: datetime.date) -> DataFrame:
     """Initial build from rows loaded before ``cutoff``, then one merge per later LOAD_TS day, in order.
 
-    The list of load days is the only thing collected to the driver (one date per day).
+    The list of load days is the only thing collected to the Spark driver (one date per day).
     """
     work_root(spark)
     table = BatchTable(spark, table_root)

@@ -104,6 +104,19 @@ class BatchTable:
         newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in rest]), F.col(BATCH)).alias("r"))
         return newest.select(*keys, *[F.col(f"r.`{c}`").alias(c) for c in rest])
 
+    def upsert(self, batch_id: int, rows: DataFrame, keys: list[str], part: str = "result") -> bool:
+        """Commit changed rows (one per key) as a batch; every ``snapshot_every`` batches also a full snapshot."""
+        if self.is_committed(batch_id):
+            return False
+        staging = self.begin(batch_id)
+        written = self.write_part(staging, part, rows)
+        if self.should_snapshot(batch_id):
+            current = self.latest(part, keys, snapshot_part=f"{part}_snapshot")
+            if current is not None:
+                untouched = current.join(written.select(*keys), [current[k].eqNullSafe(written[k]) for k in keys], "left_anti")
+                self.write_part(staging, f"{part}_snapshot", untouched.unionByName(written))
+        return self.publish(staging, batch_id)
+
     def should_snapshot(self, batch_id: int) -> bool:
         """True for every ``snapshot_every``-th batch."""
         return len(self.committed_ids()) % self.snapshot_every == self.snapshot_every - 1
