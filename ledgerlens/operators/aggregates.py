@@ -10,6 +10,8 @@ restores the "no matching row" null that a separate outer join would give.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,6 @@ from ledgerlens.functions.columns import (
     keys_present,
     mean_of,
     most_frequent,
-    share_of_rows,
 )
 from ledgerlens.sources.tables import ACCOUNT_KEY
 
@@ -33,28 +34,45 @@ FEATURE_COLUMNS = [
 ]
 
 
-def feature_aggregates() -> list[Column]:
+def feature_aggregates(
+    source: Callable[[str], Column] = F.col, only: Column | None = None
+) -> list[Column]:
     """The thirteen feature expressions, in output order.
 
     EB_CHECK_SUM and MB_CHECK_SUM are means (the names are kept for
     compatibility), TX_TIME counts early-morning rows, and the four counts
     VIRTUAL_ID, DRCR_OUT, DRCR_IN and TX_TIME are null, never 0, without matches.
+
+    ``source`` maps an input column name to the expression to aggregate (for
+    example its filled version); ``only`` restricts every feature to the rows
+    where it holds, all features being null for a group with no such row. With
+    both left out this is the plain per-group feature set.
     """
-    return [
-        F.count(F.lit(1)).alias("TXN_COUNT"),
-        F.coalesce(F.sum("TX_AMT"), F.lit(0)).cast("double").alias("TXN_AMT_SUM"),
-        mean_of("TX_AMT").alias("TXN_AMT_MEAN"),
-        mean_of("eb_check").alias("EB_CHECK_SUM"),
-        mean_of("mb_check").alias("MB_CHECK_SUM"),
-        share_of_rows("SAME_NUMBER_IP").alias("IP_RATE"),
-        share_of_rows("SAME_NUMBER_UUID").alias("UUID_RATE"),
-        count_matches(F.col("OWN_TRANS_ID") == F.lit(VIRTUAL_COUNTERPARTY)).alias("VIRTUAL_ID"),
-        count_matches(F.col("DRCR") == F.lit(DRCR_OUT)).alias("DRCR_OUT"),
-        count_matches(F.col("DRCR") == F.lit(DRCR_IN)).alias("DRCR_IN"),
-        count_matches(is_early_hour("TX_TIME")).alias("TX_TIME"),
-        most_frequent("CHANNEL_CODE").cast("int").alias("CHANNEL_CODE"),
-        most_frequent("TRN_CODE").cast("int").alias("TRN_CODE"),
+
+    def c(name: str) -> Column:
+        return source(name) if only is None else F.when(only, source(name))
+
+    rows = F.count(F.lit(1)) if only is None else F.count_if(only)
+    keep = F.lit(True) if only is None else only
+    hour = source("TX_TIME")
+    features = [
+        (rows, "TXN_COUNT"),
+        (F.coalesce(F.sum(c("TX_AMT")), F.lit(0)).cast("double"), "TXN_AMT_SUM"),
+        (mean_of(c("TX_AMT")), "TXN_AMT_MEAN"),
+        (mean_of(c("eb_check")), "EB_CHECK_SUM"),
+        (mean_of(c("mb_check")), "MB_CHECK_SUM"),
+        (F.coalesce(F.sum(c("SAME_NUMBER_IP")), F.lit(0)).cast("double") / rows, "IP_RATE"),
+        (F.coalesce(F.sum(c("SAME_NUMBER_UUID")), F.lit(0)).cast("double") / rows, "UUID_RATE"),
+        (count_matches(keep & (source("OWN_TRANS_ID") == F.lit(VIRTUAL_COUNTERPARTY))), "VIRTUAL_ID"),
+        (count_matches(keep & (source("DRCR") == F.lit(DRCR_OUT))), "DRCR_OUT"),
+        (count_matches(keep & (source("DRCR") == F.lit(DRCR_IN))), "DRCR_IN"),
+        (count_matches(keep & is_early_hour(hour)), "TX_TIME"),
+        (most_frequent(c("CHANNEL_CODE")).cast("int"), "CHANNEL_CODE"),
+        (most_frequent(c("TRN_CODE")).cast("int"), "TRN_CODE"),
     ]
+    if only is None:
+        return [expr.alias(name) for expr, name in features]
+    return [F.when(rows > 0, expr).alias(name) for expr, name in features]
 
 
 def with_account_key(txn: DataFrame, keys: list[str] = ACCOUNT_KEY) -> DataFrame:

@@ -35,14 +35,8 @@ def marker_text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def fill_nulls_by_type(df: DataFrame, markers: Iterable[str] = ()) -> DataFrame:
-    """Replace nulls in every column, keys included: 0 for numbers, '' for text.
-
-    Columns named in ``markers`` (matched case-insensitively) become text markers
-    instead: the value as text, or '' when null. Timestamps, dates and booleans
-    are left as they are. Non-null values, NaN-like text included, are unchanged,
-    so filling twice gives the same table. One projection, no shuffle.
-    """
+def filled_columns(df: DataFrame, markers: Iterable[str] = ()) -> list[Column]:
+    """The filled expression of every column of ``df`` (see :func:`fill_nulls_by_type`)."""
     marker_names = {m.lower() for m in markers}
     out = []
     for field in df.schema.fields:
@@ -52,7 +46,18 @@ def fill_nulls_by_type(df: DataFrame, markers: Iterable[str] = ()) -> DataFrame:
             continue
         default = typed_default(field)
         out.append(c if default is None else F.coalesce(c, default).alias(field.name))
-    return df.select(out)
+    return out
+
+
+def fill_nulls_by_type(df: DataFrame, markers: Iterable[str] = ()) -> DataFrame:
+    """Replace nulls in every column, keys included: 0 for numbers, '' for text.
+
+    Columns named in ``markers`` (matched case-insensitively) become text markers
+    instead: the value as text, or '' when null. Timestamps, dates and booleans
+    are left as they are. Non-null values, NaN-like text included, are unchanged,
+    so filling twice gives the same table. One projection, no shuffle.
+    """
+    return df.select(filled_columns(df, markers))
 
 
 def label_from_marker(c: str | Column) -> Column:

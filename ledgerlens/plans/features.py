@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators import features as feat
-from ledgerlens.operators.aggregates import FEATURE_COLUMNS, account_transaction_features
-from ledgerlens.operators.clean import fill_nulls_by_type, label_from_marker
+from ledgerlens.operators.aggregates import FEATURE_COLUMNS, account_transaction_features, feature_aggregates
+from ledgerlens.operators.clean import filled_columns, fill_nulls_by_type, label_from_marker
 from ledgerlens.session import job_dir, run_id
 from ledgerlens.sources import files
 from ledgerlens.sources import tables as src
@@ -187,19 +187,39 @@ def _differs(raw, filled, data_type: T.DataType):
     return one_null | (both & value_diff)
 
 
+def raw_and_filled_features(txn: DataFrame) -> DataFrame:
+    """Raw (r_*) and filled (f_*) transaction features side by side, from one aggregation.
+
+    Rows are grouped by their filled key (null parts as ''). The filled features
+    use every row of the group with filled values; the raw features use only the
+    rows whose original key has no null part, which are exactly the rows of the
+    raw key equal to the group key. A key without such rows has all raw
+    features null, as it would have no row in the raw table. One scan, one
+    shuffle, no join between the two profiles.
+    """
+    both = txn.select(
+        *[e.alias(f"f_{name}") for e, name in zip(filled_columns(txn), txn.columns)],
+        *[F.col(f"`{c}`").alias(f"o_{c}") for c in txn.columns],
+    )
+    raw_rows = F.col("o_ACCT_NBR").isNotNull() & F.col("o_CUST_ID").isNotNull()
+    raw = feature_aggregates(lambda c: F.col(f"o_{c}"), only=raw_rows)
+    full = feature_aggregates(lambda c: F.col(f"f_{c}"))
+    grouped = both.groupBy(F.col("f_ACCT_NBR").alias("ACCT_NBR"), F.col("f_CUST_ID").alias("CUST_ID"))
+    return grouped.agg(
+        *[e.alias(f"r_{n}") for e, n in zip(raw, FEATURE_COLUMNS)],
+        *[e.alias(f"f_{n}") for e, n in zip(full, FEATURE_COLUMNS)],
+    )
+
+
 def profile_diff_raw_vs_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction-feature value that differs between the raw and filled profiles, per key.
 
-    Both feature sets come from the same transaction scan shape; they are matched
-    on exact keys with a full outer join and unpivoted with one ``explode``.
+    Both profiles come from one aggregation (:func:`raw_and_filled_features`);
+    the differing cells are unpivoted with one ``explode``.
     """
     txn = src.read_transactions(spark, tables_dir)
-    raw = account_transaction_features(txn)
-    filled = account_transaction_features(fill_nulls_by_type(txn))
-    types = {f.name: f.dataType for f in raw.schema.fields}
-    r = raw.select(*src.ACCOUNT_KEY, *[F.col(c).alias(f"r_{c}") for c in FEATURE_COLUMNS])
-    f = filled.select(*src.ACCOUNT_KEY, *[F.col(c).alias(f"f_{c}") for c in FEATURE_COLUMNS])
-    joined = r.join(f, src.ACCOUNT_KEY, "full")
+    joined = raw_and_filled_features(txn)
+    types = {f.name: f.dataType for f in account_transaction_features(txn).schema.fields}
     cells = F.array(*[
         F.struct(
             F.lit(c).alias("FEATURE"),

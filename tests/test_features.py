@@ -39,3 +39,24 @@ def test_sorted_feature_table_is_ordered(spark, odd_dir):
     rows = jobs.account_features_sorted(spark, odd_dir).select("ACCT_NBR", "CUST_ID").collect()
     keys = [((r[0] is None, r[0] or ""), (r[1] is None, r[1] or "")) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_one_pass_profiles_equal_two_separate_feature_tables(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators.aggregates import FEATURE_COLUMNS, account_transaction_features
+    from ledgerlens.operators.clean import fill_nulls_by_type
+
+    txn = spark.read.parquet(f"{odd_dir}/sav_txn.parquet")
+    raw = account_transaction_features(txn).select(
+        "ACCT_NBR", "CUST_ID", *[F.col(c).alias(f"r_{c}") for c in FEATURE_COLUMNS]
+    )
+    filled = account_transaction_features(fill_nulls_by_type(txn)).select(
+        "ACCT_NBR", "CUST_ID", *[F.col(c).alias(f"f_{c}") for c in FEATURE_COLUMNS]
+    )
+    expected = raw.join(filled, ["ACCT_NBR", "CUST_ID"], "full")
+    got = jobs.raw_and_filled_features(txn).select(*expected.columns)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    diff = jobs.profile_diff_raw_vs_filled(spark, odd_dir)
+    assert diff.count() > 0 and diff.where(F.col("RAW_VALUE").eqNullSafe(F.col("FILLED_VALUE"))).count() == 0
