@@ -544,3 +544,60 @@ def early_hour_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_hour_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every transaction's hour text read as a number, null where it is not a plain decimal."""
     return _txn(spark, tables_dir).select("TXN_ID", "LOAD_TS", "TX_TIME", hour_value("TX_TIME").alias("HOUR"))
+
+
+# --- network exposure and structuring -----------------------------------------------------
+
+
+def reported_counterparty_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: rows and amounts exchanged with counterparty accounts reported on the alert list.
+
+    Reported accounts are the ACCT_NBR values of alert rows with a report date;
+    they are few, so they meet the transactions as a small right side (Spark's
+    size-checked broadcast applies when it fits). Transactions are filtered to
+    reported counterparties before the per-account aggregation. Only accounts with
+    at least one such row appear.
+    """
+    reported = (
+        src.read_alerts(spark, tables_dir)
+        .where(F.col("DATA_DT").isNotNull() & F.col("ACCT_NBR").isNotNull())
+        .select(F.col("ACCT_NBR").alias("OWN_TRANS_ACCT"))
+        .distinct()
+    )
+    exposed = _keyed(spark, tables_dir).where(F.col("OWN_TRANS_ACCT") != F.col("ACCT_NBR")).join(
+        reported, "OWN_TRANS_ACCT", "left_semi"
+    )
+    return exposed.groupBy(*K).agg(
+        F.count(F.lit(1)).alias("ROWS"),
+        F.countDistinct("OWN_TRANS_ACCT").alias("REPORTED_PEERS"),
+        decimal_total("TX_AMT", is_out()).alias("OUT_AMT"),
+        decimal_total("TX_AMT", is_in()).alias("IN_AMT"),
+    )
+
+
+def structuring_days(
+    spark: SparkSession,
+    tables_dir: str,
+    threshold: str = "500000.00",
+    near_share: float = 0.9,
+    min_rows: int = 2,
+) -> DataFrame:
+    """Account-days with several money-out rows just under the cash-reporting threshold.
+
+    A row is near the threshold when its amount is at least 90% of it and below
+    it. One row per key and TX_DATE with at least two such rows: NEAR_ROWS,
+    NEAR_AMT (their total) and DAY_OUT_AMT (all money out that day).
+    """
+    limit = F.lit(threshold).cast("decimal(18,2)")
+    near = is_out() & (F.col("TX_AMT") >= limit * F.lit(near_share)) & (F.col("TX_AMT") < limit)
+    daily = (
+        _keyed(spark, tables_dir)
+        .where(F.col("TX_DATE").isNotNull() & is_out())
+        .groupBy(*K, "TX_DATE")
+        .agg(
+            count_where(near).alias("NEAR_ROWS"),
+            decimal_total("TX_AMT", near).alias("NEAR_AMT"),
+            decimal_total("TX_AMT").alias("DAY_OUT_AMT"),
+        )
+    )
+    return daily.where(F.col("NEAR_ROWS") >= min_rows)

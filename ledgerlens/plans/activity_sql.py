@@ -203,3 +203,20 @@ STREAM_DAILY_VOLUMES = f"""
 SELECT TX_DATE, COUNT(*) AS ROWS, {_money("DRCR = 1")} AS OUT_AMT, {_money("DRCR = 2")} AS IN_AMT,
   COUNT(DISTINCT ACCT_NBR) AS ACCOUNTS
 FROM sav_txn GROUP BY 1"""
+
+REPORTED_COUNTERPARTY_EXPOSURE = f"""
+WITH r AS (SELECT DISTINCT ACCT_NBR FROM alert_accts WHERE DATA_DT IS NOT NULL AND ACCT_NBR IS NOT NULL)
+SELECT ACCT_NBR, CUST_ID, COUNT(*) AS ROWS, COUNT(DISTINCT OWN_TRANS_ACCT) AS REPORTED_PEERS,
+  {_money("DRCR = 1")} AS OUT_AMT, {_money("DRCR = 2")} AS IN_AMT
+FROM {_KEYED} t
+WHERE OWN_TRANS_ACCT <> ACCT_NBR AND OWN_TRANS_ACCT IN (SELECT ACCT_NBR FROM r)
+GROUP BY 1, 2"""
+
+STRUCTURING_DAYS = f"""
+SELECT ACCT_NBR, CUST_ID, TX_DATE,
+  COUNT(*) FILTER (WHERE TX_AMT >= 450000.00 AND TX_AMT < 500000.00) AS NEAR_ROWS,
+  {_money("TX_AMT >= 450000.00 AND TX_AMT < 500000.00")} AS NEAR_AMT,
+  {_money()} AS DAY_OUT_AMT
+FROM {_KEYED} WHERE TX_DATE IS NOT NULL AND DRCR = 1
+GROUP BY 1, 2, 3
+HAVING COUNT(*) FILTER (WHERE TX_AMT >= 450000.00 AND TX_AMT < 500000.00) >= 2"""

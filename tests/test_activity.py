@@ -44,6 +44,8 @@ CASES = [
     (jobs.drcr_direction_rows, sql.DRCR_DIRECTION_ROWS),
     (jobs.early_hour_rows, sql.EARLY_HOUR_ROWS),
     (jobs.parse_hour_lenient, sql.PARSE_HOUR_LENIENT),
+    (jobs.reported_counterparty_exposure, sql.REPORTED_COUNTERPARTY_EXPOSURE),
+    (jobs.structuring_days, sql.STRUCTURING_DAYS),
 ]
 
 
@@ -63,3 +65,22 @@ def test_top_channel_is_one_of_the_most_used(spark, odd_dir):
     )
     assert checked.count() == top.count() == best.count()
     assert checked.where((F.col("TOP_COUNT") != F.col("M")) | (F.col("TX_COUNT") != F.col("M"))).count() == 0
+
+
+def test_structuring_days_on_built_rows(spark, tmp_path):
+    # Made-up transactions for the test: two near-threshold payments on one day, one on another.
+    from decimal import Decimal
+
+    schema = "TXN_ID bigint, ACCT_NBR string, CUST_ID string, TX_DATE int, DRCR int, TX_AMT decimal(18,2), OWN_TRANS_ACCT string"
+    rows = [
+        (1, "ACCT1", "ID1", 20000, 1, Decimal("460000.00"), "ACCT9"),
+        (2, "ACCT1", "ID1", 20000, 1, Decimal("499999.99"), "ACCT9"),
+        (3, "ACCT1", "ID1", 20000, 1, Decimal("500000.00"), "ACCT9"),
+        (4, "ACCT1", "ID1", 20000, 2, Decimal("470000.00"), "ACCT9"),
+        (5, "ACCT1", "ID1", 20001, 1, Decimal("480000.00"), "ACCT9"),
+        (6, None, "ID1", 20000, 1, Decimal("480000.00"), "ACCT9"),
+        (7, "ACCT1", "ID1", 20001, 1, None, "ACCT9"),
+    ]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "sav_txn.parquet"))
+    out = [tuple(r) for r in jobs.structuring_days(spark, str(tmp_path)).collect()]
+    assert out == [("ACCT1", "ID1", 20000, 2, Decimal("959999.99"), Decimal("1459999.99"))]
