@@ -429,7 +429,7 @@ def top_counterparties(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
 
 
 def _per_key_day(txn: DataFrame) -> DataFrame:
-    """Transactions reduced to one row per account key and day (rows, money out, money in, first day)."""
+    """Transactions reduced to one row per account key and day (rows, money out, money in)."""
     return (
         with_account_key(txn)
         .groupBy(*K, "TX_DATE")
@@ -442,21 +442,21 @@ def _per_key_day(txn: DataFrame) -> DataFrame:
 
 
 def dormant_reactivation_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Activity of account keys whose dormant status was lifted, with or without transactions."""
+    """Activity of account keys whose dormant status was lifted, with or without transactions.
+
+    Transactions are aggregated per key first; the reactivated keys then take a
+    left join, so keys without transactions keep ROWS 0.
+    """
     reactivated = (
         src.read_accounts(spark, tables_dir)
         .where(F.col("ACCT_NBR").isNotNull() & F.col("CUST_ID").isNotNull() & (F.col("CANCEL_NO_CONTACT") == 1))
         .select(*K)
         .distinct()
     )
-    activity = (
-        _per_key_day(_txn(spark, tables_dir))
-        .groupBy(*K)
-        .agg(
-            F.sum("N").alias("ROWS"),
-            F.sum("OUT_AMT").alias("OUT_AMT"),
-            F.min("TX_DATE").alias("FIRST_DAY"),
-        )
+    activity = _keyed(spark, tables_dir).groupBy(*K).agg(
+        F.count(F.lit(1)).alias("ROWS"),
+        F.sum(F.when(is_out(), F.col("TX_AMT"))).alias("OUT_AMT"),
+        F.min("TX_DATE").alias("FIRST_DAY"),
     )
     joined = reactivated.join(activity, K, "left")
     return joined.select(
