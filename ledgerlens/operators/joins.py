@@ -39,8 +39,3 @@ def full_outer_join_null_safe(
     out += [F.col(f"__l.`{c}`").alias(c + suffixes[0] if c in shared else c) for c in left_rest]
     out += [F.col(f"__r.`{c}`").alias(c + suffixes[1] if c in shared else c) for c in right_rest]
     return joined.select(out)
-
-
-def left_join_exact(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left outer join on keys compared exactly; a null key part matches nothing."""
-    return left.join(right, keys, "left")

@@ -41,10 +41,6 @@ def build_raw_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.account_feature_table(*_sources(spark, tables_dir), profile="raw")
 
 
-def feature_table_schema(spark: SparkSession, tables_dir: str) -> T.StructType:
-    return build_raw_features(spark, tables_dir).schema
-
-
 # --- entity tables and labels -------------------------------------------------------------
 
 

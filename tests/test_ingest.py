@@ -125,3 +125,23 @@ def test_ingest_job_writes_loaded_and_quarantined_parts(spark, small_dir):
     assert loaded.columns[:3] == ["FILE_NAME", "LINE_NO", "TXN_ID"] and len(loaded.columns) == 21
     assert loaded.count() > 0 and rejected.count() > 0
     assert loaded.join(rejected, ["FILE_NAME", "LINE_NO"]).count() == 0
+
+
+def test_inbound_folder_reader_numbers_lines_per_file(spark, tmp_path):
+    # Made-up landing files for the test, one with a BOM and CRLF line ends.
+    from ledgerlens.operators.landing import read_inbound_files
+
+    folder = tmp_path / "inbound" / "存款 (batch)"
+    folder.mkdir(parents=True)
+    good = "7,ACCT1,ID1,20000,3,1,12.50,100.00,ACCT2,ID2,1,2,B1,E1,0,0,0,0,1"
+    (folder / "a.csv").write_bytes(("\ufeff" + HEADER + "\r\n" + good + "\r\n").encode("utf-8"))
+    (folder / "b.csv").write_bytes((HEADER + "\n\n" + good + "\n").encode("utf-8"))
+    lines = read_inbound_files(spark, str(tmp_path / "inbound"), name_root=str(tmp_path))
+    got = sorted((r.FILE_NAME, r.LINE_NO, r.LINE) for r in lines.collect())
+    assert [g[:2] for g in got] == [
+        ("inbound/存款 (batch)/a.csv", 1), ("inbound/存款 (batch)/a.csv", 2),
+        ("inbound/存款 (batch)/b.csv", 1), ("inbound/存款 (batch)/b.csv", 2), ("inbound/存款 (batch)/b.csv", 3),
+    ]
+    outcomes = {(r.FILE_NAME[-5:], r.LINE_NO): r.OUTCOME for r in classify_lines(lines).collect()}
+    assert outcomes == {("a.csv", 1): "skipped", ("a.csv", 2): "loaded", ("b.csv", 1): "skipped",
+                        ("b.csv", 2): "skipped", ("b.csv", 3): "loaded"}
