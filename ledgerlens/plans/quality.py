@@ -53,18 +53,22 @@ def dedupe_transactions(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def duplicate_txn_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transaction ids seen more than once: copies, distinct versions with and without load time."""
+    """Transaction ids seen more than once: copies, distinct versions with and without load time.
+
+    Repeated ids are found first from the id column alone (a narrow aggregation);
+    only their rows, a small share of the table, go through the distinct counts,
+    which expand each row once per distinct measure. At scale Spark's runtime
+    bloom filter can also prune the second scan to those ids.
+    """
     txn = src.read_transactions(spark, tables_dir)
-    return (
-        txn.groupBy("TXN_ID")
-        .agg(
-            F.count(F.lit(1)).alias("COPIES"),
-            F.count_distinct(_row_struct(txn)).alias("DISTINCT_ROWS"),
-            F.count_distinct(_row_struct(txn, skip=("LOAD_TS",))).alias("DISTINCT_WITHOUT_LOAD_TS"),
-            F.min("LOAD_TS").alias("FIRST_LOAD"),
-            F.max("LOAD_TS").alias("LAST_LOAD"),
-        )
-        .where(F.col("COPIES") >= 2)
+    repeated = txn.groupBy("TXN_ID").agg(F.count(F.lit(1)).alias("N")).where(F.col("N") >= 2).select("TXN_ID")
+    copies = txn.join(repeated, "TXN_ID", "left_semi")
+    return copies.groupBy("TXN_ID").agg(
+        F.count(F.lit(1)).alias("COPIES"),
+        F.count_distinct(_row_struct(txn)).alias("DISTINCT_ROWS"),
+        F.count_distinct(_row_struct(txn, skip=("LOAD_TS",))).alias("DISTINCT_WITHOUT_LOAD_TS"),
+        F.min("LOAD_TS").alias("FIRST_LOAD"),
+        F.max("LOAD_TS").alias("LAST_LOAD"),
     )
 
 
