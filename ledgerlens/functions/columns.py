@@ -67,11 +67,6 @@ def keys_present(keys: list[str] = ACCOUNT_KEY) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def total(c: str | Column) -> Column:
-    """Sum of the non-null values, 0 when there are none."""
-    return F.coalesce(F.sum(col_of(c)), F.lit(0))
-
-
 def decimal_total(c: str | Column, where: Column | None = None) -> Column:
     """Sum of a decimal(18,2) money column as decimal(28,2), 0 when nothing is summed."""
     value = col_of(c) if where is None else F.when(where, col_of(c))
