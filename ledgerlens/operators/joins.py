@@ -39,3 +39,25 @@ def full_outer_join_null_safe(
     out += [F.col(f"__l.`{c}`").alias(c + suffixes[0] if c in shared else c) for c in left_rest]
     out += [F.col(f"__r.`{c}`").alias(c + suffixes[1] if c in shared else c) for c in right_rest]
     return joined.select(out)
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: list[str],
+    spread: list[str],
+    how: str = "inner",
+    buckets: int = 16,
+) -> DataFrame:
+    """Equi-join that spreads each key of ``big`` over ``buckets`` tasks.
+
+    Every row of ``big`` gets a salt from a hash of its ``spread`` columns, and
+    every row of ``small`` is repeated once per salt, so a key holding a large
+    share of ``big`` is split across ``buckets`` join tasks instead of one. Each
+    ``big`` row still meets each matching ``small`` row exactly once. Meant for a
+    ``small`` side with one or a few rows per key (its size grows ``buckets``-fold).
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(buckets)).cast("int")
+    salted_big = big.withColumn("__salt", salt)
+    salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_big.join(salted_small, keys + ["__salt"], how).drop("__salt")

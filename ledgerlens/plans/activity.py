@@ -28,6 +28,7 @@ from ledgerlens.functions.columns import (
     whole_hour,
 )
 from ledgerlens.operators.aggregates import code_counts, rank_codes, top_code, with_account_key
+from ledgerlens.operators.joins import salted_join
 from ledgerlens.sources import tables as src
 from ledgerlens.sources.tables import ACCOUNT_KEY
 
@@ -492,9 +493,10 @@ def amount_zscore_outliers(
 ) -> DataFrame:
     """Transactions whose amount lies more than 4 standard deviations from their account's mean.
 
-    Per-account statistics are one aggregation; they are joined back to the
-    transactions on the key. With adaptive execution on, a key holding a large
-    share of the rows is split across tasks by the skew-join handling.
+    Per-account statistics are one aggregation (partial per task); they are
+    joined back to the transactions with a salted join, so an account holding a
+    large share of all rows is spread over several join tasks whether or not
+    adaptive skew handling is on.
     """
     txn = _keyed(spark, tables_dir)
     amount = F.col("TX_AMT").cast("double")
@@ -506,10 +508,9 @@ def amount_zscore_outliers(
         .select(*K, "MEAN", "SD")
     )
     z = (amount - F.col("MEAN")) / F.col("SD")
+    amounts = txn.where(F.col("TX_AMT").isNotNull()).select("TXN_ID", *K, "TX_AMT")
     return (
-        txn.where(F.col("TX_AMT").isNotNull())
-        .select("TXN_ID", *K, "TX_AMT")
-        .join(stats, K)
+        salted_join(amounts, stats, K, spread=["TXN_ID", "TX_AMT"])
         .select("TXN_ID", *K, "TX_AMT", z.alias("Z"))
         .where(F.abs(F.col("Z")) > threshold)
     )
