@@ -48,16 +48,40 @@ def salted_join(
     spread: list[str],
     how: str = "inner",
     buckets: int = 16,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Equi-join that spreads each key of ``big`` over ``buckets`` tasks.
+    """Equi-join that spreads hot keys of ``big`` over ``buckets`` tasks.
 
-    Every row of ``big`` gets a salt from a hash of its ``spread`` columns, and
-    every row of ``small`` is repeated once per salt, so a key holding a large
-    share of ``big`` is split across ``buckets`` join tasks instead of one. Each
-    ``big`` row still meets each matching ``small`` row exactly once. Meant for a
-    ``small`` side with one or a few rows per key (its size grows ``buckets``-fold).
+    A row of ``big`` whose key is hot gets a salt from a hash of its ``spread``
+    columns, and the matching ``small`` rows are repeated once per salt, so a key
+    holding a large share of ``big`` is split across ``buckets`` join tasks
+    instead of one. Other keys keep salt 0 and are not repeated. Each ``big`` row
+    still meets each matching ``small`` row exactly once.
+
+    ``hot_keys`` lists the hot keys; it must be small (it is broadcast), which
+    :func:`hot_keys_by_count` guarantees. Without it every key is salted, which
+    repeats all of ``small``.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(buckets)).cast("int")
-    salted_big = big.withColumn("__salt", salt)
-    salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    hashed = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(buckets)).cast("int")
+    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    if hot_keys is None:
+        salted_big = big.withColumn("__salt", hashed)
+        salted_small = small.withColumn("__salt", F.explode(every))
+    else:
+        flags = F.broadcast(hot_keys.select(*keys).distinct().withColumn("__hot", F.lit(True)))
+        salted_big = big.join(flags, keys, "left").select(
+            *big.columns, F.when(F.col("__hot"), hashed).otherwise(F.lit(0)).alias("__salt")
+        )
+        salted_small = small.join(flags, keys, "left").select(
+            *small.columns, F.explode(F.when(F.col("__hot"), every).otherwise(F.array(F.lit(0)))).alias("__salt")
+        )
     return salted_big.join(salted_small, keys + ["__salt"], how).drop("__salt")
+
+
+def hot_keys_by_count(counts: DataFrame, keys: list[str], count_col: str, share: float = 0.001) -> DataFrame:
+    """Keys whose count is at least ``share`` of the total: at most 1/share rows, so safe to broadcast.
+
+    Only the total, one number, is brought to the Spark driver.
+    """
+    total = counts.agg(F.sum(count_col)).first()[0] or 0
+    return counts.where(F.col(count_col) >= F.lit(max(1.0, share * total))).select(*keys)

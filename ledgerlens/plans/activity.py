@@ -28,7 +28,8 @@ from ledgerlens.functions.columns import (
     whole_hour,
 )
 from ledgerlens.operators.aggregates import code_counts, rank_codes, top_code, with_account_key
-from ledgerlens.operators.joins import salted_join
+from ledgerlens.operators.joins import hot_keys_by_count, salted_join
+from ledgerlens.session import work_root
 from ledgerlens.sources import tables as src
 from ledgerlens.sources.tables import ACCOUNT_KEY
 
@@ -493,11 +494,13 @@ def amount_zscore_outliers(
 ) -> DataFrame:
     """Transactions whose amount lies more than 4 standard deviations from their account's mean.
 
-    Per-account statistics are one aggregation (partial per task); they are
-    joined back to the transactions with a salted join, so an account holding a
-    large share of all rows is spread over several join tasks whether or not
-    adaptive skew handling is on.
+    Per-account statistics are one aggregation (partial per task), checkpointed
+    because they feed both the hot-key list and the join. They are joined back to
+    the transactions with a salted join: an account holding at least 0.1% of the
+    rows is spread over several join tasks, whether or not adaptive skew handling
+    is on, and only those few accounts' statistics are repeated.
     """
+    work_root(spark)
     txn = _keyed(spark, tables_dir)
     amount = F.col("TX_AMT").cast("double")
     stats = (
@@ -505,12 +508,12 @@ def amount_zscore_outliers(
         .groupBy(*K)
         .agg(F.count(F.lit(1)).alias("N"), F.avg(amount).alias("MEAN"), F.stddev_samp(amount).alias("SD"))
         .where((F.col("N") >= min_rows) & (F.col("SD") > 0))
-        .select(*K, "MEAN", "SD")
-    )
+        .select(*K, "N", "MEAN", "SD")
+    ).checkpoint(eager=True)
     z = (amount - F.col("MEAN")) / F.col("SD")
     amounts = txn.where(F.col("TX_AMT").isNotNull()).select("TXN_ID", *K, "TX_AMT")
     return (
-        salted_join(amounts, stats, K, spread=["TXN_ID", "TX_AMT"])
+        salted_join(amounts, stats.drop("N"), K, spread=["TXN_ID", "TX_AMT"], hot_keys=hot_keys_by_count(stats, K, "N"))
         .select("TXN_ID", *K, "TX_AMT", z.alias("Z"))
         .where(F.abs(F.col("Z")) > threshold)
     )

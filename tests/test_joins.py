@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.operators.joins import full_outer_join_null_safe, salted_join
+from ledgerlens.operators.joins import full_outer_join_null_safe, hot_keys_by_count, salted_join
 
 
 def test_salted_join_equals_plain_join_on_a_hot_key(spark):
@@ -12,10 +12,15 @@ def test_salted_join_equals_plain_join_on_a_hot_key(spark):
         "ID long, K string, V double",
     )
     small = spark.createDataFrame([("HOT", 1), ("K0", 2), ("K3", 3), ("K3", 4), (None, 5)], "K string, W int")
+    counts = big.groupBy("K").count()
+    hot = hot_keys_by_count(counts, ["K"], "count", share=0.5)
+    assert [r.K for r in hot.collect()] == ["HOT"]
     for how in ("inner", "left"):
         plain = big.join(small, ["K"], how)
-        salted = salted_join(big, small, ["K"], spread=["ID"], how=how, buckets=8).select(*plain.columns)
-        assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+        for hot_keys in (None, hot):
+            salted = salted_join(big, small, ["K"], spread=["ID"], how=how, buckets=8, hot_keys=hot_keys)
+            salted = salted.select(*plain.columns)
+            assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
 
 
 def test_null_safe_full_outer_join_matches_nulls_and_multiplies_repeats(spark):
