@@ -77,7 +77,7 @@ def weighted_pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     max_iterations: int = 300,
 ) -> DataFrame:
     """NODE, RANK: weighted PageRank with uniform teleport; dangling rank is spread over all nodes.
