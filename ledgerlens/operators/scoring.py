@@ -78,11 +78,14 @@ def apply_scorer(requests: DataFrame, make_scorer: Callable[[], Scorer]) -> Data
     """Call a Python scorer for every request (TXN_ID, PAYLOAD) and return its responses.
 
     ``make_scorer`` runs once per task on the executor, so connections are opened
-    per partition, not per row. A call that raises yields STATUS and BODY null and
-    the error message in ERROR. Task retries call the scorer again for the
-    retried partition, so the scorer must be idempotent per request.
+    per partition, not per row. It travels to the executors with the task, so it
+    should be self-contained (a closure, or a function of an installed module). A
+    call that raises yields STATUS and BODY null and the error message in ERROR.
+    Task retries call the scorer again for the retried partition, so the scorer
+    must be idempotent per request.
     """
 
+    # A closure, so it is shipped to the executors by value with the caller's factory.
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = make_scorer()
         for batch in batches:
