@@ -34,6 +34,8 @@ BEHAVIOUR_INPUTS = [
 ]
 HOLDOUT_BUCKETS = 5
 LATEST_POINTER = "LATEST"
+# Version of the model inputs and pipeline; a change gets a new folder, never an old model.
+MODEL_VERSION = "v1"
 
 
 def holdout_flag(keys: tuple[str, str] = ("ACCT_NBR", "CUST_ID")) -> Column:
@@ -63,7 +65,7 @@ def risk_pipeline(seed: int = 7) -> Pipeline:
 def models_dir(spark: SparkSession, tables_dir: str) -> str:
     """Where models trained on one set of tables are kept (one folder per source folder)."""
     source = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return job_dir(spark, "models", "risk_classifier", source)
+    return job_dir(spark, "models", "risk_classifier", MODEL_VERSION, source)
 
 
 def train_and_save(spark: SparkSession, table: DataFrame, out_root: str) -> tuple[DataFrame, str]:

@@ -28,6 +28,8 @@ from ledgerlens.sources.batch_table import BatchTable
 from ledgerlens.sources.tables import ACCOUNT_KEY
 
 EPOCH = datetime.date(1970, 1, 1)
+# Version of the stored table's layout; a new layout gets a new folder, never old state.
+LAYOUT_VERSION = "v1"
 INITIAL_BATCH = 0
 
 
@@ -66,5 +68,5 @@ def run_daily_upsert(spark: SparkSession, transactions: DataFrame, table_root: s
 def upsert_account_features(spark: SparkSession, tables_dir: str, cutoff: datetime.date = datetime.date(2024, 12, 1)) -> DataFrame:
     """Per-account features built from rows loaded before 2024-12-01 and merged day by day after."""
     source = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    root = job_dir(spark, "upsert_account_features", source)
+    root = job_dir(spark, "upsert_account_features", LAYOUT_VERSION, source)
     return run_daily_upsert(spark, src.read_transactions(spark, tables_dir), root, cutoff)
