@@ -145,7 +145,7 @@ def _parts(texts: list[str | None], size: int = 1 << 20):
         yield part
 
 
-def train(docs: DataFrame, order: int = ORDER, max_runs: int = 1_500_000) -> list[Level]:
+def train(docs: DataFrame, order: int = ORDER, max_runs: int = 600_000) -> list[Level]:
     """The trie of all texts in ``docs``.
 
     Runs are counted over the whole input. If more than ``max_runs`` differ, those below
@@ -195,7 +195,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def score(docs: DataFrame, training: DataFrame, frequent: int = 200_000) -> DataFrame:
+def score(docs: DataFrame, training: DataFrame, frequent: int = 100_000) -> DataFrame:
     """One row for each row of ``docs``: its log10 probability under PPM, and under single word counts.
 
     Both models learn from all texts of ``training``. Columns: doc_id, n_tokens (words and

@@ -223,9 +223,9 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex, min_chars: int = 1, bro
     Columns of ``docs`` named n_lines or n_dropped are replaced.
     """
     spark = docs.sparkSession
-    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    out = docs.select(*names, F.lit(None).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped"))
-    schema = StructType([*docs.select(*names).schema, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
+    docs = docs.drop("n_lines", "n_dropped")
+    out = docs.select("*", F.lit(None).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped"))
+    schema = StructType([*docs.schema, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
     groups = _passes(index.shards, broadcast_bytes) or [[]]
     for number, group in enumerate(groups):
         filters = {

@@ -114,9 +114,10 @@ def pack(pieces: DataFrame, capacity: int = 2048, slack: int = 8, partition_rows
     done = []
     for level in range(64):
         def join_bins(batches, last=partitions == 1):
-            table = pa.Table.from_batches(list(batches))
-            if not len(table):
+            batches = [batch for batch in batches if len(batch)]
+            if not batches:
                 return
+            table = pa.Table.from_batches(batches)
             fill = table.column("fill").to_numpy()
             bins = best_fit(fill, capacity)
             order = np.argsort(bins, kind="stable")

@@ -100,10 +100,11 @@ def near_links(classes: DataFrame, radius: int = 2, tile_rows: int = 16384) -> D
     )
 
     def compare(frames):
-        tile, fps, ids = None, np.empty(0, np.int64), np.empty(0, np.int64)
+        tile, fps, ids = None, np.empty(0, np.uint64), np.empty(0, np.int64)
         for frame in frames:
             key, new_ids = frame["tile"].to_numpy(), frame["id"].to_numpy()
-            new, visits = frame["fingerprint"].to_numpy(), frame["visits"].to_numpy()
+            # Unsigned, as numpy counts the bits of a signed number's absolute value.
+            new, visits = frame["fingerprint"].to_numpy().astype(np.int64).view(np.uint64), frame["visits"].to_numpy()
             ends = np.flatnonzero((key[1:] != key[:-1]) | (visits[1:] != visits[:-1])) + 1
             links = []
             for lo, hi in zip([0, *ends], [*ends, len(key)]) if len(key) else []:
@@ -145,5 +146,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     a doc_id can't be told apart and all stay. Columns are those of ``docs``.
     """
     gone = near_duplicates(docs, shingle, radius).where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")
     return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))

@@ -32,7 +32,7 @@ def with_text_columns(docs: DataFrame, new: StructType, compute: Callable[[list[
     Columns of ``docs`` that have the name of a new one are replaced.
     """
     names = {field.name.lower() for field in new}
-    docs = docs.select(*[docs[f"`{c}`"] for c in docs.columns if c.lower() not in names])
+    docs = docs.drop(*[c for c in docs.columns if c.lower() in names])
     types = [to_arrow_type(field.dataType) for field in new]
 
     def extend(batches):
