@@ -17,13 +17,12 @@ from ledgerlens.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without the documents that the toxicity model rejects."""
     scored = toxicity.score(docs, jobs.toxicity_model(spark, tables_dir))
-    return scored.where(scored["toxicity"] < jobs.TOXIC_FROM).select(*[scored[f"`{c}`"] for c in docs.columns])
+    return scored.where(scored["toxicity"] < jobs.TOXIC_FROM).drop("toxicity", "toxic_passages")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without the lines that ten or more documents share. Documents stay, also those left empty."""
-    left = line_dedup.drop_shared_lines(docs, line_dedup.revise(None, docs, min_docs=10))
-    return left.select(*[left[f"`{c}`"] for c in docs.columns])
+    return line_dedup.drop_shared_lines(docs, line_dedup.revise(None, docs, min_docs=10)).drop("n_lines", "n_dropped")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
