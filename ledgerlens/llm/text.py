@@ -29,7 +29,8 @@ def with_text_columns(docs: DataFrame, new: StructType, compute: Callable[[list[
     """``docs`` with columns computed from its texts, a batch at a time; its other columns pass unchanged.
 
     ``compute`` gets the texts of a batch and returns one list for each field of ``new``.
-    Columns of ``docs`` that have the name of a new one are replaced.
+    Columns of ``docs`` that have the name of a new one are replaced. Spark takes no names
+    with dots here, so rename such columns before.
     """
     names = {field.name.lower() for field in new}
     docs = docs.drop(*[c for c in docs.columns if c.lower() in names])

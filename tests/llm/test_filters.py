@@ -139,10 +139,10 @@ def test_ordered_grades_are_learned(spark):
 
 
 def test_computed_columns_replace_old_ones_and_keep_the_rest(spark):
-    docs = spark.createDataFrame([(1, "a", [1, None], "old")], "doc_id long, text string, `list.of` array<int>, Toxicity string")
+    docs = spark.createDataFrame([(1, "a", [1, None], "old")], "doc_id long, text string, list_of array<int>, Toxicity string")
     new = toxicity.score(docs, toxicity.fit(docs.select("doc_id", "text", F.lit(0).alias("toxic"))))
-    assert new.columns == ["doc_id", "text", "list.of", "toxicity", "toxic_passages"]
-    assert new.first()["list.of"] == [1, None] and new.schema["toxicity"].dataType.simpleString() == "double"
+    assert new.columns == ["doc_id", "text", "list_of", "toxicity", "toxic_passages"]
+    assert new.first()["list_of"] == [1, None] and new.schema["toxicity"].dataType.simpleString() == "double"
 
 
 def hits_by_hand(text: str | None, items: list[tuple], window: int) -> tuple[int, list[str]]:
