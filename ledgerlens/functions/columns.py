@@ -23,7 +23,7 @@ EARLY_HOUR_FIRST = 0
 EARLY_HOUR_LAST = 6
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -47,6 +47,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     round's "did anything change" flag is computed in the same aggregation, and
     each round is checkpointed once, so a round costs three shuffles and a scan.
     """
+    edges = edges.checkpoint(eager=True)
     labels = nodes.select("NODE", F.col("NODE").alias("LABEL")).checkpoint(eager=True)
     for _ in range(max_iterations):
         own = labels.select("NODE", "LABEL", F.col("LABEL").alias("OWN"))
@@ -122,6 +123,8 @@ def weighted_pagerank(
         ranks = new.select("NODE", "DANGLING", "RANK")
         if delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iterations} rounds")
     return ranks.select("NODE", "RANK")
 
 
@@ -130,6 +133,7 @@ def hop_distances(sources: DataFrame, edges: DataFrame, max_hops: int = 3) -> Da
 
     Each hop expands only the current frontier and drops nodes already reached.
     """
+    edges = edges.checkpoint(eager=True)
     reached = sources.select("NODE").distinct().withColumn("HOPS", F.lit(0))
     frontier = reached.select("NODE")
     for hop in range(1, max_hops + 1):

@@ -225,16 +225,16 @@ def pass_through_accounts(
     spark: SparkSession,
     tables_dir: str,
     min_inflow: str = "50000.00",
-    low: float = 0.9,
-    high: float = 1.1,
+    low: str = "0.9",
+    high: str = "1.1",
 ) -> DataFrame:
     """Account-days with a large inflow matched by a nearly equal outflow the same day."""
     daily = _daily(_txn(spark, tables_dir))
     in_amt, out_amt = F.col("IN_AMT"), F.col("OUT_AMT")
     return daily.where(
         (in_amt >= F.lit(min_inflow).cast("decimal(28,2)"))
-        & (out_amt >= in_amt * F.lit(low))
-        & (out_amt <= in_amt * F.lit(high))
+        & (out_amt >= in_amt * F.lit(low).cast("decimal(4,2)"))
+        & (out_amt <= in_amt * F.lit(high).cast("decimal(4,2)"))
     ).select(*K, "TX_DATE", "IN_AMT", "OUT_AMT", (out_amt.cast("double") / in_amt.cast("double")).alias("RATIO"))
 
 
@@ -583,7 +583,7 @@ def structuring_days(
     spark: SparkSession,
     tables_dir: str,
     threshold: str = "500000.00",
-    near_share: float = 0.9,
+    near_share: str = "0.9",
     min_rows: int = 2,
 ) -> DataFrame:
     """Account-days with several money-out rows just under the cash-reporting threshold.
@@ -593,7 +593,7 @@ def structuring_days(
     NEAR_AMT (their total) and DAY_OUT_AMT (all money out that day).
     """
     limit = F.lit(threshold).cast("decimal(18,2)")
-    near = is_out() & (F.col("TX_AMT") >= limit * F.lit(near_share)) & (F.col("TX_AMT") < limit)
+    near = is_out() & (F.col("TX_AMT") >= limit * F.lit(near_share).cast("decimal(4,2)")) & (F.col("TX_AMT") < limit)
     daily = (
         _keyed(spark, tables_dir)
         .where(F.col("TX_DATE").isNotNull() & is_out())

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ledgerlens.operators import features as feat
 from ledgerlens.operators.aggregates import FEATURE_COLUMNS, account_transaction_features, feature_aggregates
 from ledgerlens.operators.clean import filled_columns, fill_nulls_by_type, label_from_marker
-from ledgerlens.session import job_dir, run_id
+from ledgerlens.session import job_dir, run_id, source_key
 from ledgerlens.sources import files
 from ledgerlens.sources import tables as src
 from ledgerlens.sources.catalog import read_catalog_table, register_parquet_tables
@@ -128,8 +128,8 @@ def account_features_filled(spark: SparkSession, tables_dir: str, database: str
     return run_filled_features_job(
         spark,
         database,
-        out_dir=job_dir(spark, "account_features_filled", "output"),
-        runs_dir=job_dir(spark, "account_features_filled", "runs"),
+        out_dir=job_dir(spark, "account_features_filled", source_key(tables_dir), "output"),
+        runs_dir=job_dir(spark, "account_features_filled", source_key(tables_dir), "runs"),
     )
 
 
@@ -140,7 +140,7 @@ def export_features_csv(spark: SparkSession, tables_dir: str, out_dir: str | Non
     the round trip the export promises: nulls stay null, '' stays ''.
     """
     table = build_raw_features(spark, tables_dir)
-    out_dir = out_dir or job_dir(spark, "exports", "account_features")
+    out_dir = out_dir or job_dir(spark, "exports", "account_features", source_key(tables_dir))
     path = write_single_csv(spark, table, out_dir, "account_features.csv")
     return read_csv(spark, path, schema=table.schema)
 
@@ -168,7 +168,7 @@ def _render(c, data_type: T.DataType):
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         text = F.format_string("%.15g", c)
         text = F.regexp_replace(text, r"(\.[0-9]*?)0+(e|$)", "$1$2")
-        return F.regexp_replace(text, r"\.(e|$)", "$1")
+        return F.when(c.isNotNull(), F.regexp_replace(text, r"\.(e|$)", "$1"))
     return c.cast("string")
 
 

@@ -9,7 +9,7 @@ table is persisted after every day and merging a day again changes nothing.
 from __future__ import annotations
 
 import datetime
-import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +22,15 @@ from ledgerlens.operators.incremental import (
     merge_batch,
     merge_feature_partials,
 )
-from ledgerlens.session import job_dir, work_root
+from ledgerlens.session import job_dir, source_key, work_root
 from ledgerlens.sources import tables as src
 from ledgerlens.sources.batch_table import BatchTable
+from ledgerlens.sources.files import list_names, make_dirs, read_text, write_text
 from ledgerlens.sources.tables import ACCOUNT_KEY
 
 EPOCH = datetime.date(1970, 1, 1)
 # Version of the stored table's layout; a new layout gets a new folder, never old state.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 INITIAL_BATCH = 0
 
 
@@ -65,8 +66,27 @@ def run_daily_upsert(spark: SparkSession, transactions: DataFrame, table_root: s
     return features_table(table)
 
 
+def current_root(spark: SparkSession, transactions: DataFrame, root: str, cutoff: datetime.date) -> str:
+    """The folder of the table to go on with: a new one when rows were added to a load day merged before.
+
+    Merged features can't take a day's rows a second time, so such a change builds the
+    table anew. Each folder has a small file beside it with the row count of every load
+    day (the days before ``cutoff`` together) that it was started or continued with.
+    """
+    load_day = F.greatest(F.to_date("LOAD_TS"), F.date_sub(F.lit(cutoff), 1))
+    rows = {str(day): n for day, n in transactions.groupBy(load_day).count().collect()}
+    versions = [int(name[5:-5]) for name in list_names(spark, root) if name.startswith("rows-") and name.endswith(".json")]
+    version = max(versions, default=0)
+    if versions:
+        before = json.loads(read_text(spark, f"{root}/rows-{version}.json"))
+        version += any(rows.get(day) != n for day, n in before.items())
+    make_dirs(spark, root)
+    write_text(spark, f"{root}/rows-{version}.json", json.dumps(rows))
+    return f"{root}/table-{version}"
+
+
 def upsert_account_features(spark: SparkSession, tables_dir: str, cutoff: datetime.date = datetime.date(2024, 12, 1)) -> DataFrame:
     """Per-account features built from rows loaded before 2024-12-01 and merged day by day after."""
-    source = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    root = job_dir(spark, "upsert_account_features", LAYOUT_VERSION, source)
-    return run_daily_upsert(spark, src.read_transactions(spark, tables_dir), root, cutoff)
+    root = job_dir(spark, "upsert_account_features", LAYOUT_VERSION, source_key(tables_dir))
+    transactions = src.read_transactions(spark, tables_dir)
+    return run_daily_upsert(spark, transactions, current_root(spark, transactions, root, cutoff), cutoff)

@@ -10,6 +10,7 @@ own, which is what tests and single-machine runs need.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -53,6 +54,11 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), "ledgerlens", *parts])
 
 
+def source_key(tables_dir: str) -> str:
+    """A short name for a folder of input tables, so that jobs keep the outputs of different inputs apart."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def run_id() -> str:
     """A fresh identifier for one run of a job (used for staging folders)."""
     return uuid.uuid4().hex
