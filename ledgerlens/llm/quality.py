@@ -41,7 +41,7 @@ def _tails(position: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(position[:, None] - thresholds, -30, 30)))
 
 
-def fit(rated: DataFrame, max_rated: int = 12_000, steps: int = 80, ridge: float = 1e-5) -> QualityModel:
+def fit(rated: DataFrame, max_rated: int = 4_000, steps: int = 80, ridge: float = 1e-5) -> QualityModel:
     """Learn from rated texts: columns ``doc_id``, ``text`` and a whole-number ``grade`` (null grades are ignored).
 
     At most about ``max_rated`` texts are used, chosen by a hash of the id; their hash
