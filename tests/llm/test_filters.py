@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, line_dedup, quality, toxicity
-from ledgerlens.llm.text import with_text_columns
 
 ASCII_LOWER = {i: i + 32 for i in range(65, 91)}
 DOCS = "doc_id long, text string, shard string"
