@@ -124,12 +124,10 @@ def merge_batch(
     result_keys: list[str],
     merge: Callable[[DataFrame], DataFrame],
     finalize: Callable[[DataFrame], DataFrame],
-    extra_parts: dict[str, DataFrame] | None = None,
 ) -> bool:
     """Apply one batch of partials: merge with the stored partials of touched keys, finalise, commit.
 
     Returns False (and writes nothing) when the batch id is already committed.
-    ``extra_parts`` are written into the same batch (for example a watermark).
     Every ``snapshot_every`` batches the full merged state is also written, which
     bounds how many batches a reader combines.
     """
@@ -153,8 +151,6 @@ def merge_batch(
     if snapshot is not None:
         snapshot = table.write_part(staging, "partials_snapshot", snapshot)
         table.write_part(staging, "result_snapshot", finalize(snapshot))
-    for name, part in (extra_parts or {}).items():
-        table.write_part(staging, name, part)
     return table.publish(staging, batch_id)
 
 
