@@ -17,16 +17,19 @@ from pyspark.sql import functions as F
 def full_outer_join_null_safe(
     left: DataFrame,
     right: DataFrame,
-    keys: list[str],
+    keys: list[str] | None = None,
     suffixes: tuple[str, str] = ("_x", "_y"),
 ) -> DataFrame:
-    """Full outer join on ``keys`` where a null key part matches a null part.
+    """Full outer join on ``keys`` (all shared column names if not given) where a null key part matches a null part.
 
     Each matching pair of rows gives one output row, so repeated keys multiply.
     Key columns come first, taken from whichever side has the row; then the other
     columns of the left side, then of the right. Non-key names present on both
     sides get ``suffixes``.
     """
+    keys = keys or [c for c in left.columns if c in right.columns]
+    if not keys:
+        raise ValueError("the tables share no column to join on")
     l, r = left.alias("__l"), right.alias("__r")
     condition = reduce(
         lambda a, b: a & b, [F.col(f"__l.`{k}`").eqNullSafe(F.col(f"__r.`{k}`")) for k in keys]
@@ -42,46 +45,35 @@ def full_outer_join_null_safe(
 
 
 def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    keys: list[str],
-    spread: list[str],
-    how: str = "inner",
-    buckets: int = 16,
-    hot_keys: DataFrame | None = None,
+    big: DataFrame, small: DataFrame, keys: list[str], spread: list[str], hot_keys: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Equi-join that spreads hot keys of ``big`` over ``buckets`` tasks.
+    """Equi-join that spreads each hot key of ``big`` over as many tasks as its ``BUCKETS``.
 
     A row of ``big`` whose key is hot gets a salt from a hash of its ``spread``
-    columns, and the matching ``small`` rows are repeated once per salt, so a key
-    holding a large share of ``big`` is split across ``buckets`` join tasks
-    instead of one. Other keys keep salt 0 and are not repeated. Each ``big`` row
-    still meets each matching ``small`` row exactly once.
+    columns, and the matching ``small`` rows are repeated once per salt. Other keys
+    keep salt 0 and are not repeated. Each ``big`` row still meets each matching
+    ``small`` row exactly once.
 
-    ``hot_keys`` lists the hot keys; it must be small (it is broadcast), which
-    :func:`hot_keys_by_count` guarantees. Without it every key is salted, which
-    repeats all of ``small``.
+    ``hot_keys`` comes from :func:`hot_keys_by_count`, which keeps it small enough to
+    broadcast.
     """
-    hashed = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(buckets)).cast("int")
-    every = F.sequence(F.lit(0), F.lit(buckets - 1))
-    if hot_keys is None:
-        salted_big = big.withColumn("__salt", hashed)
-        salted_small = small.withColumn("__salt", F.explode(every))
-    else:
-        flags = F.broadcast(hot_keys.select(*keys).distinct().withColumn("__hot", F.lit(True)))
-        salted_big = big.join(flags, keys, "left").select(
-            *big.columns, F.when(F.col("__hot"), hashed).otherwise(F.lit(0)).alias("__salt")
-        )
-        salted_small = small.join(flags, keys, "left").select(
-            *small.columns, F.explode(F.when(F.col("__hot"), every).otherwise(F.array(F.lit(0)))).alias("__salt")
-        )
+    flags = F.broadcast(hot_keys.select(*keys, F.col("BUCKETS").alias("__buckets")))
+    buckets = F.coalesce(F.col("__buckets"), F.lit(1))
+    salted_big = big.join(flags, keys, "left").select(
+        *big.columns, F.pmod(F.xxhash64(*spread), buckets).cast("int").alias("__salt")
+    )
+    salted_small = small.join(flags, keys, "left").select(
+        *small.columns, F.explode(F.sequence(F.lit(0), buckets - 1)).alias("__salt")
+    )
     return salted_big.join(salted_small, keys + ["__salt"], how).drop("__salt")
 
 
 def hot_keys_by_count(counts: DataFrame, keys: list[str], count_col: str, share: float = 0.001) -> DataFrame:
     """Keys whose count is at least ``share`` of the total: at most 1/share rows, so safe to broadcast.
 
-    Only the total, one number, is brought to the Spark driver.
+    ``BUCKETS`` says how many parts of at most that share each key needs. ``counts`` has
+    one row per key. Only the total, one number, is brought to the Spark driver.
     """
     total = counts.agg(F.sum(count_col)).first()[0] or 0
-    return counts.where(F.col(count_col) >= F.lit(max(1.0, share * total))).select(*keys)
+    least = max(1.0, share * total)
+    return counts.where(F.col(count_col) >= least).select(*keys, F.ceil(F.col(count_col) / least).cast("int").alias("BUCKETS"))

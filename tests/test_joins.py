@@ -13,18 +13,18 @@ def test_salted_join_equals_plain_join_on_a_hot_key(spark):
     )
     small = spark.createDataFrame([("HOT", 1), ("K0", 2), ("K3", 3), ("K3", 4), (None, 5)], "K string, W int")
     counts = big.groupBy("K").count()
-    hot = hot_keys_by_count(counts, ["K"], "count", share=0.5)
-    assert [r.K for r in hot.collect()] == ["HOT"]
+    hot = hot_keys_by_count(counts, ["K"], "count", share=0.1)
+    assert [tuple(r) for r in hot.collect()] == [("HOT", 9)]
     for how in ("inner", "left"):
         plain = big.join(small, ["K"], how)
-        for hot_keys in (None, hot):
-            salted = salted_join(big, small, ["K"], spread=["ID"], how=how, buckets=8, hot_keys=hot_keys)
-            salted = salted.select(*plain.columns)
+        for hot_keys in (hot, hot.limit(0)):
+            salted = salted_join(big, small, ["K"], spread=["ID"], hot_keys=hot_keys, how=how).select(*plain.columns)
             assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
 
 
 def test_null_safe_full_outer_join_matches_nulls_and_multiplies_repeats(spark):
     left = spark.createDataFrame([("A", "C1", 1), (None, "C4", 2), ("A", "C1", 3)], "ACCT string, CUST string, L int")
     right = spark.createDataFrame([("A", "C1", 10), (None, "C4", 20), ("B", "C2", 30)], "ACCT string, CUST string, R int")
-    rows = sorted(map(tuple, full_outer_join_null_safe(left, right, ["ACCT", "CUST"]).collect()), key=repr)
-    assert rows == sorted([("A", "C1", 1, 10), ("A", "C1", 3, 10), (None, "C4", 2, 20), ("B", "C2", None, 30)], key=repr)
+    expected = sorted([("A", "C1", 1, 10), ("A", "C1", 3, 10), (None, "C4", 2, 20), ("B", "C2", None, 30)], key=repr)
+    for keys in (["ACCT", "CUST"], None):
+        assert sorted(map(tuple, full_outer_join_null_safe(left, right, keys).collect()), key=repr) == expected
