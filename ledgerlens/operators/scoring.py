@@ -16,6 +16,7 @@ parsed, routed and rendered with built-in expressions only.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -74,40 +75,34 @@ def payload(records: DataFrame) -> DataFrame:
     return records.select("TXN_ID", body.alias("PAYLOAD"))
 
 
-def apply_scorer(requests: DataFrame, make_scorer: Callable[[], Scorer]) -> DataFrame:
+def apply_scorer(requests: DataFrame, make_scorer: Callable[[], Scorer], in_flight: int = 8) -> DataFrame:
     """Call a Python scorer for every request (TXN_ID, PAYLOAD) and return its responses.
 
     ``make_scorer`` runs once per task on the executor, so connections are opened
     per partition, not per row. It travels to the executors with the task, so it
-    should be self-contained (a closure, or a function of an installed module). A
-    call that raises yields STATUS and BODY null and the error message in ERROR.
-    Task retries call the scorer again for the retried partition, so the scorer
-    must be idempotent per request.
+    should be self-contained (a closure, or a function of an installed module). Each
+    task keeps up to ``in_flight`` calls going in threads; pass 1 for a scorer that
+    threads can't share. A call that raises yields STATUS and BODY null and the error
+    message in ERROR. Task retries, and every action on the result, call the scorer
+    again: store the responses, and let the scorer be idempotent per request.
     """
 
     # A closure, so it is shipped to the executors by value with the caller's factory.
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = make_scorer()
-        for batch in batches:
-            statuses, bodies, errors = [], [], []
-            for request in batch["PAYLOAD"]:
-                try:
-                    status, body = scorer(request)
-                    statuses.append(int(status))
-                    bodies.append(body)
-                    errors.append(None)
-                except Exception as exc:
-                    statuses.append(None)
-                    bodies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame(
-                {
-                    "TXN_ID": batch["TXN_ID"],
-                    "STATUS": pd.array(statuses, dtype="Int32"),
-                    "BODY": bodies,
-                    "ERROR": errors,
-                }
-            )
+
+        def call(request: str) -> tuple[int | None, str | None, str | None]:
+            try:
+                status, body = scorer(request)
+                return int(status), body, None
+            except Exception as exc:
+                return None, None, f"{type(exc).__name__}: {exc}"
+
+        with ThreadPoolExecutor(in_flight) as pool:
+            for batch in batches:
+                out = pd.DataFrame(list(pool.map(call, batch["PAYLOAD"])), columns=["STATUS", "BODY", "ERROR"], dtype=object)
+                out.insert(0, "TXN_ID", batch["TXN_ID"].to_numpy())
+                yield out.astype({"STATUS": "Int32"})
 
     return requests.select("TXN_ID", "PAYLOAD").mapInPandas(run, RESPONSE_SCHEMA)
 
