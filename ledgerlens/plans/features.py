@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,12 @@ from pyspark.sql import types as T
 from ledgerlens.operators import features as feat
 from ledgerlens.operators.aggregates import FEATURE_COLUMNS, account_transaction_features, feature_aggregates
 from ledgerlens.operators.clean import filled_columns, fill_nulls_by_type, label_from_marker
+from ledgerlens.operators.joins import full_outer_join_null_safe
 from ledgerlens.session import job_dir, run_id, source_key
 from ledgerlens.sources import files
 from ledgerlens.sources import tables as src
 from ledgerlens.sources.catalog import read_catalog_table, register_parquet_tables
-from ledgerlens.sources.csv import read_csv, write_single_csv
+from ledgerlens.sources.csv import read_csv, write_csv, write_single_csv
 
 SOURCE_TABLES = (src.ACCOUNTS, src.ALERTS, src.CUSTOMERS, src.TRANSACTIONS)
 
@@ -55,6 +57,11 @@ def entity_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.entity_table(accounts, alerts, customers)
 
 
+def entities_by_shared_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts, alert list and customers, each joined to the ones before on all column names they share."""
+    return reduce(full_outer_join_null_safe, _sources(spark, tables_dir)[:3])
+
+
 def account_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every known account key with its risk label: reported with a date on the alert list or not."""
     return feat.account_labels(src.read_accounts(spark, tables_dir), src.read_alerts(spark, tables_dir))
@@ -145,6 +152,13 @@ def export_features_csv(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return read_csv(spark, path, schema=table.schema)
 
 
+def export_features_csv_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the raw feature table as a folder of CSV files, in parallel, and read it back with inferred types."""
+    folder = job_dir(spark, "exports", "account_features_folder", run_id())
+    write_csv(build_raw_features(spark, tables_dir), folder)
+    return read_csv(spark, folder)
+
+
 # --- fills --------------------------------------------------------------------------------
 
 

@@ -16,6 +16,7 @@ CASES = [
     (jobs.account_features_raw, sql.ACCOUNT_FEATURES_RAW),
     (jobs.account_features_filled, sql.ACCOUNT_FEATURES_FILLED),
     (jobs.export_features_csv, sql.EXPORT_FEATURES_CSV),
+    (jobs.export_features_csv_folder, sql.EXPORT_FEATURES_CSV),
     (jobs.fill_nulls_by_type_job, sql.FILL_NULLS_BY_TYPE),
     (jobs.fill_nulls_marker_column, sql.FILL_NULLS_MARKER_COLUMN),
     (jobs.feature_null_rates, sql.FEATURE_NULL_RATES),
@@ -31,6 +32,11 @@ def test_job_matches_reference_sql(spark, request, which, job, reference):
     assert_matches(job(spark, tables_dir), tables_dir, reference)
 
 
+def test_joining_on_shared_names_gives_the_entity_table(spark, odd_dir):
+    entities = jobs.entity_table(spark, odd_dir)
+    assert_matches(jobs.entities_by_shared_columns(spark, odd_dir).select(*entities.columns), odd_dir, sql.ENTITY_TABLE)
+
+
 def test_sorted_feature_table_matches_reference_order(spark, odd_dir):
     assert_matches(jobs.account_features_sorted(spark, odd_dir), odd_dir, sql.ACCOUNT_FEATURES_SORTED, order_keys=2)
 
