@@ -85,7 +85,7 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's log10 probability by byte contexts and by word counts, learned from six sevenths of the corpus."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = language_model.score(docs, docs.where(fold("doc_id", 7) != 2))
+    scored = language_model.score(docs, learn=fold("doc_id", 7) != 2)
     return scored.select(
         "doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

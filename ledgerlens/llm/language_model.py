@@ -3,23 +3,26 @@
 The model is a trie of byte contexts, kept as one sorted table for each depth. A byte
 is predicted from the longest context seen in training; where it never followed that
 context, the model escapes to the next shorter one, leaving out the bytes it has just
-ruled out. Counts come from the whole training text. As every byte's probability
-depends on its last few bytes only, frequent runs are looked up and the rest computed.
+ruled out. The trie holds every context of the training text and grows with it, so it is
+split by the contexts' last bytes: a task builds one part and needs no other. As a byte's
+probability depends on the few bytes before it only, each distinct run is computed once.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.session import job_dir, run_id
 
 ORDER = 5
+SHARED = 3
 SLOTS = 22
 END = b"\n"
 
@@ -61,20 +64,25 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == values
 
 
-def build_trie(codes: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
-    """The levels from depth ``order`` down to 0, from the counted runs of ``order`` + 1 bytes."""
+def build_trie(codes: np.ndarray, counts: np.ndarray, order: int, shallow: Sequence[Level] = ()) -> list[Level]:
+    """The levels from depth ``order`` down to 0, from the counted runs of ``order`` + 1 bytes.
+
+    The last levels can be given as ``shallow``. The runs may then be a part of all, as long
+    as it holds every run whose context ends in the same ``len(shallow)`` bytes.
+    """
     levels: list[Level] = []
-    for depth in range(order, -1, -1):
+    for depth in range(order, len(shallow) - 1, -1):
         kept, back = np.unique(codes & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
         sums = np.bincount(back, counts, len(kept))
         contexts, starts, kinds = np.unique(kept >> np.uint64(8), return_index=True, return_counts=True)
         total = np.add.reduceat(sums, starts) if len(starts) else sums
         levels.append(Level(kept, sums, contexts, total, kinds, np.zeros(len(contexts))))
         codes, counts = kept, sums
+    shorter = [*levels, *shallow][1:]
     return [
-        level._replace(shadow=_shadow(level, levels[i + 1], order - i - 1)) if i < order and len(level.runs) else level
+        level._replace(shadow=_shadow(level, shorter[i], order - i - 1)) if i < order and len(level.runs) else level
         for i, level in enumerate(levels)
-    ]
+    ] + list(shallow)
 
 
 def _shadow(level: Level, shorter: Level, depth: int) -> np.ndarray:
@@ -103,33 +111,30 @@ def log_probability(trie: list[Level], codes: np.ndarray) -> np.ndarray:
     return out
 
 
-class Scorer:
-    """Sums log-probabilities over texts, looking up the runs met most in training."""
+class CommonRuns:
+    """The log-probabilities of the runs met most, in a table that finds them at once."""
 
-    def __init__(self, trie: list[Level]):
-        self.trie = trie
-        top = trie[0]
-        order = np.argsort(top.counts, kind="stable")
+    def __init__(self, codes: np.ndarray, chances: np.ndarray):
+        """Of runs that share a slot the last one stays, so give the most frequent ones last."""
         self.keys, self.values = np.full(1 << SLOTS, np.iinfo(np.uint64).max, np.uint64), np.zeros(1 << SLOTS, np.float32)
-        slot = self._slot(top.runs[order])
-        self.keys[slot] = top.runs[order]  # of runs that share a slot the most frequent stays
-        held = np.flatnonzero(self.keys != np.iinfo(np.uint64).max)
-        for part in np.array_split(held, max(1, len(held) >> 18)):
-            self.values[part] = log_probability(trie, self.keys[part])
+        slot = self._slot(codes)
+        self.keys[slot], self.values[slot] = codes, chances
 
     @staticmethod
     def _slot(codes: np.ndarray) -> np.ndarray:
         return (codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOTS)).astype(np.int64)
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        codes = runs(texts, len(self.trie) - 1)
+    def score(self, texts: list[bytes], order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """For each text, the sum over the runs in the table, and the other runs."""
+        codes = runs(texts, order)
         slot = self._slot(codes)
-        each = self.values[slot].astype(float)
-        missing = np.flatnonzero(self.keys[slot] != codes)
-        if len(missing):
-            kinds, back = np.unique(codes[missing], return_inverse=True)
-            each[missing] = log_probability(self.trie, kinds)[back]
-        return np.add.reduceat(each, np.cumsum([0] + [len(text) for text in texts[:-1]]))
+        known = self.keys[slot] == codes
+        starts = np.cumsum([0] + [len(text) for text in texts[:-1]])
+        others = np.flatnonzero(~known)
+        return (
+            np.add.reduceat(np.where(known, self.values[slot], 0.0), starts),
+            np.split(codes[others].view(np.int64), np.searchsorted(others, starts[1:])),
+        )
 
 
 def _parts(texts: list[str | None], size: int = 1 << 20):
@@ -145,36 +150,57 @@ def _parts(texts: list[str | None], size: int = 1 << 20):
         yield part
 
 
-def train(docs: DataFrame, order: int = ORDER, max_runs: int = 600_000) -> list[Level]:
-    """The trie of all texts in ``docs``.
+def run_chances(docs: DataFrame, order: int = ORDER, shard_runs: int = 250_000) -> DataFrame:
+    """(run, times, chance) for every distinct run of ``order`` + 1 bytes in ``docs`` (text, learn).
 
-    Runs are counted over the whole input. If more than ``max_runs`` differ, those below
-    the smallest power of two that leaves so many are pruned from the trie, which keeps it
-    small enough to send to every task; their bytes are then predicted from shorter contexts.
+    ``times`` counts the run in the texts to learn from, and ``chance`` is the log10
+    probability of its last byte under the trie of those texts. ``order`` is 3 or more.
+    A task computes all runs whose contexts end in the same three bytes, at most 2^24
+    for the default order. The levels for shorter contexts are sent to every task; they
+    too have at most 2^24 runs whatever the input, and far fewer in UTF-8.
     """
     def count(frames):
         seen, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for frame in frames:
-            for part in _parts(frame["text"].tolist()):
-                new, n = np.unique(runs([b" ".join(text) + END for text in part], order), return_counts=True)
-                both, back = np.unique(np.concatenate([seen, new]), return_inverse=True)
-                seen, times = both, np.bincount(back, np.concatenate([times, n])).astype(np.int64)
-                if len(seen) > 2_000_000:
-                    yield pd.DataFrame({"run": seen.view(np.int64), "times": times})
-                    seen, times = seen[:0], times[:0]
+            for learn, group in frame.groupby("learn"):
+                for part in _parts(group["text"].tolist()):
+                    new, n = np.unique(runs([b" ".join(text) + END for text in part], order), return_counts=True)
+                    both, back = np.unique(np.concatenate([seen, new]), return_inverse=True)
+                    seen, times = both, np.bincount(back, np.concatenate([times, n * int(learn)])).astype(np.int64)
+                    if len(seen) > 2_000_000:
+                        yield pd.DataFrame({"run": seen.view(np.int64), "times": times})
+                        seen, times = seen[:0], times[:0]
         yield pd.DataFrame({"run": seen.view(np.int64), "times": times})
 
-    counted = docs.select("text").mapInPandas(count, "run long, times long").groupBy("run").agg(F.sum("times").alias("times"))
+    counted = docs.select("text", "learn").mapInPandas(count, "run long, times long").groupBy("run").agg(F.sum("times").alias("times"))
     counted = _written(counted, "runs")
-    sizes = counted.groupBy(F.floor(F.log2("times")).cast("int").alias("power")).count().orderBy(F.desc("power")).collect()
-    least, left = 1, max_runs
-    for power, n in sizes:  # at most 63 rows
-        left -= n
-        if left < 0:
-            least = 2 << power
+    short = F.col("run").bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    ends = counted.where("times > 0").groupBy(short.alias("run")).agg(F.sum("times").alias("times")).toArrow()
+    shallow = build_trie(ends["run"].to_numpy().astype(np.uint64), ends["times"].to_numpy().astype(float), SHARED - 1)
+    sent = docs.sparkSession.sparkContext.broadcast([tuple(level) for level in shallow])
+
+    def predict(part: pd.DataFrame) -> pd.DataFrame:
+        codes, times = part["run"].to_numpy(np.int64).view(np.uint64), part["times"].to_numpy(float)
+        trie = build_trie(codes[times > 0], times[times > 0], order, [Level(*level) for level in sent.value])
+        return part.assign(chance=log_probability(trie, codes))[["run", "times", "chance"]]
+
+    context_end = F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    shards = max(1, -(-counted.count() // shard_runs))
+    split = counted.groupBy(F.pmod(F.xxhash64(context_end), F.lit(shards)))
+    return _written(split.applyInPandas(predict, "run long, times long, chance double"), "chances")
+
+
+def _commonest(chances: DataFrame, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``room`` runs and their chances, the most frequent last."""
+    step = F.floor(8 * F.log2(F.col("times") + 1)).cast("int")
+    least = 512  # more than any count has
+    for row in chances.groupBy(step.alias("step")).agg(F.count("run").alias("n")).orderBy(F.desc("step")).collect():
+        room -= row.n
+        if room < 0:
             break
-    kept = counted.where(F.col("times") >= least).toPandas()
-    return build_trie(kept["run"].to_numpy(np.int64).view(np.uint64), kept["times"].to_numpy(float), order)
+        least = row.step
+    kept = chances.where(step >= least).toArrow().sort_by("times")
+    return kept["run"].to_numpy().view(np.uint64), kept["chance"].to_numpy()
 
 
 def _written(table: DataFrame, name: str) -> DataFrame:
@@ -195,50 +221,57 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def score(docs: DataFrame, training: DataFrame, frequent: int = 100_000) -> DataFrame:
+def score(docs: DataFrame, learn: Column, frequent: int = 100_000, frequent_runs: int = 600_000) -> DataFrame:
     """One row for each row of ``docs``: its log10 probability under PPM, and under single word counts.
 
-    Both models learn from all texts of ``training``. Columns: doc_id, n_tokens (words and
-    one end), n_known (tokens seen in training), train_tokens, base_score (word counts with
-    one added to each, and to one unseen word) and score (PPM over the words with single
-    spaces between them, and the end). A null text is an empty one.
+    Both models learn from all texts of the rows where ``learn`` holds. Columns: doc_id,
+    n_tokens (words and one end), n_known (tokens seen in training), train_tokens,
+    base_score (word counts with one added to each, and to one unseen word) and score (PPM
+    over the words with single spaces between them, and the end). A null text is an empty one.
 
-    The ``frequent`` commonest words are scored where the texts are; only the others are
-    joined with the table of counts, so no common word gathers in one task.
+    The ``frequent`` commonest words and ``frequent_runs`` commonest byte runs are scored
+    where the texts are; only the others are joined with the tables of the models, so
+    nothing common gathers in one task. Both numbers change the speed, not the scores.
     """
-    scorer = docs.sparkSession.sparkContext.broadcast([tuple(level) for level in train(training)])
-    counts = _written(word_counts(training), "words")
+    context = docs.sparkSession.sparkContext
+    learn = F.coalesce(learn, F.lit(False))
+    chances = run_chances(docs.select("text", learn.alias("learn")))
+    runs_sent = context.broadcast(_commonest(chances, frequent_runs))
+    counts = _written(word_counts(docs.where(learn)), "words")
     train_tokens, kinds = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("word")).first()
     common = {bytes(row.word): row.times for row in counts.orderBy(F.desc("times"), "word").limit(frequent).toLocalIterator()}
-    table = docs.sparkSession.sparkContext.broadcast({word: float(np.log10(times + 1)) for word, times in common.items()})
+    words_sent = context.broadcast({word: float(np.log10(times + 1)) for word, times in common.items()})
 
     def measure(frames):
-        model, known = Scorer([Level(*level) for level in scorer.value]), table.value
+        model, known = CommonRuns(*runs_sent.value), words_sent.value
         for frame in frames:
             at = 0
             for part in _parts(frame["text"].tolist()):
                 split = [[known.get(word, word) for word in [*text, b""]] for text in part]
-                rare = [[x for x in text if type(x) is bytes] for text in split]
+                sums, others = model.score([b" ".join(text) + END for text in part], ORDER)
                 yield pd.DataFrame({
                     "row": frame["row"].iloc[at:at + len(part)].to_numpy(), "doc_id": frame["doc_id"].iloc[at:at + len(part)].to_numpy(),
                     "n_tokens": [len(text) for text in split],
-                    "common": [sum(x for x in text if type(x) is float) for text in split], "rare": rare,
-                    "score": model.score([b" ".join(text) + END for text in part]),
+                    "common": [sum(x for x in text if type(x) is float) for text in split],
+                    "rare": [[x for x in text if type(x) is bytes] for text in split],
+                    "common_runs": sums, "rare_runs": others,
                 })
                 at += len(part)
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), "text")
-    schema = "row long, doc_id string, n_tokens long, common double, rare array<binary>, score double"
+    schema = "row long, doc_id string, n_tokens long, common double, rare array<binary>, common_runs double, rare_runs array<long>"
     measured = _written(numbered.mapInPandas(measure, schema), "scores")
     looked_up = (
         measured.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("n"))
         .join(counts, "word").groupBy("row")
         .agg(F.sum("n").alias("found"), F.sum(F.col("n") * F.log10(F.col("times") + 1)).alias("more"))
     )
+    rest = measured.select("row", F.explode("rare_runs").alias("run")).join(chances, "run").groupBy("row").agg(F.sum("chance").alias("rest"))
     whole = float(np.log10(train_tokens + kinds + 1))
-    return measured.join(looked_up, "row", "left").select(
+    return measured.join(looked_up, "row", "left").join(rest, "row", "left").select(
         F.col("doc_id").cast("long").alias("doc_id"), "n_tokens",
         (F.col("n_tokens") - F.size("rare") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("common") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * whole).alias("base_score"), "score",
+        (F.col("common") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * whole).alias("base_score"),
+        (F.col("common_runs") + F.coalesce("rest", F.lit(0.0))).alias("score"),
     )

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import language_model, packing, perspectives, web_archive
@@ -124,20 +125,29 @@ def test_byte_model_equals_its_definition():
     codes, counts = np.unique(language_model.runs(training, 3), return_counts=True)
     texts = [b"the rat sat\n", b"zz\xc3\xa9\n", b"\n", b"the cat sat on the mat\n"]
     want = [sum(math.log10(chance((b"\n" * 3 + t)[i:i + 3], t[i])) for i in range(len(t))) for t in texts]
-    assert language_model.Scorer(language_model.build_trie(codes, counts.astype(float), 3)).score(texts) == pytest.approx(want, abs=1e-4)
+    trie = language_model.build_trie(codes, counts.astype(float), 3)
+    got = [language_model.log_probability(trie, language_model.runs([text], 3)).sum() for text in texts]
+    assert got == pytest.approx(want)
 
 
 def test_likelihoods_of_whole_texts(spark):
     texts = ["The cat sat", "the CAT\tsat on", None, "", "unseen wörd", "the " * 3000]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(None, "the cat")], "doc_id long, text string")
-    training = docs.where("doc_id < 4")
+    lines = [" ".join((t or "").lower().split()).encode() + b"\n" for t in texts]
+    chance = ppm_by_hand(lines[:4], language_model.ORDER)
     counts = Counter(w for t in texts[:4] for w in [*(t or "").lower().split(), ""])
     whole = sum(counts.values()) + len(counts) + 1
-    for frequent in (1, 1000):
-        got = {r.doc_id: r for r in language_model.score(docs, training, frequent=frequent).collect()}
+    for frequent in (1, 1000):  # whatever is looked up where the texts are, the scores are the same
+        scored = language_model.score(docs, F.col("doc_id") < 4, frequent=frequent, frequent_runs=frequent)
+        got = {r.doc_id: r for r in scored.collect()}
         assert len(got) == 7
         for i, text in enumerate(texts):
             tokens = [*(text or "").lower().split(), ""]
             assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), sum(counts.values()))
             assert got[i].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / whole) for w in tokens))
-            assert got[i].score < 0
+            before = b"\n" * language_model.ORDER + lines[i]
+            want = sum(math.log10(chance(before[k:k + language_model.ORDER], byte)) for k, byte in enumerate(lines[i]))
+            assert got[i].score == pytest.approx(want, rel=1e-5)
+    assert language_model.score(docs.limit(0), F.lit(True)).count() == 0
+    untaught = language_model.score(docs.where("doc_id = 0"), F.lit(None).cast("boolean")).first()
+    assert (untaught.n_known, untaught.score) == (0, pytest.approx(-len(lines[0]) * math.log10(256)))
