@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+NULL_KEY_BUCKETS = 100_000
+
 
 def full_outer_join_null_safe(
     left: DataFrame,
@@ -52,16 +54,17 @@ def salted_join(
     A row of ``big`` whose key is hot gets a salt from a hash of its ``spread``
     columns, and the matching ``small`` rows are repeated once per salt. Other keys
     keep salt 0 and are not repeated. Each ``big`` row still meets each matching
-    ``small`` row exactly once.
+    ``small`` row exactly once. Rows with a null key match nothing, so any salt will
+    do: they are spread as well.
 
     ``hot_keys`` comes from :func:`hot_keys_by_count`, which keeps it small enough to
     broadcast.
     """
     flags = F.broadcast(hot_keys.select(*keys, F.col("BUCKETS").alias("__buckets")))
     buckets = F.coalesce(F.col("__buckets"), F.lit(1))
-    salted_big = big.join(flags, keys, "left").select(
-        *big.columns, F.pmod(F.xxhash64(*spread), buckets).cast("int").alias("__salt")
-    )
+    unmatched = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    salt = F.pmod(F.xxhash64(*spread), F.when(unmatched, F.lit(NULL_KEY_BUCKETS)).otherwise(buckets))
+    salted_big = big.join(flags, keys, "left").select(*big.columns, salt.cast("int").alias("__salt"))
     salted_small = small.join(flags, keys, "left").select(
         *small.columns, F.explode(F.sequence(F.lit(0), buckets - 1)).alias("__salt")
     )

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.replies import NO_REPLY, outcome, parse_reply, report_text
+from ledgerlens.operators.joins import hot_keys_by_count, salted_join
 from ledgerlens.sources.tables import ACCOUNT_KEY
 
 TXN_FIELDS = [
@@ -47,12 +48,19 @@ def build_records(transactions: DataFrame, accounts: DataFrame, customers: DataF
 
     Transactions are left-joined with accounts on the exact (ACCT_NBR, CUST_ID)
     and with customers on the exact CUST_ID; null keys match nothing, repeated
-    entity keys multiply rows, unmatched transactions keep null fields.
+    entity keys multiply rows, unmatched transactions keep null fields. An account
+    or customer with a large share of the transactions is spread over several tasks,
+    and so are null keys. A stream can't be counted beforehand and is joined plainly.
     """
-    acc = accounts.select(*ACCOUNT_KEY, *ACCOUNT_FIELDS)
-    cus = customers.select("CUST_ID", *CUSTOMER_FIELDS)
-    joined = transactions.select("TXN_ID", *TXN_FIELDS).join(acc, ACCOUNT_KEY, "left").join(cus, "CUST_ID", "left")
-    return joined.select("TXN_ID", *RECORD_FIELDS)
+    records = transactions.select("TXN_ID", *TXN_FIELDS)
+    for entities, keys, fields in ((accounts, ACCOUNT_KEY, ACCOUNT_FIELDS), (customers, ["CUST_ID"], CUSTOMER_FIELDS)):
+        entities = entities.select(*keys, *fields)
+        if transactions.isStreaming:
+            records = records.join(entities, keys, "left")
+        else:
+            hot = hot_keys_by_count(transactions.groupBy(*keys).count(), keys, "count")
+            records = salted_join(records, entities, keys, ["TXN_ID"], hot, "left")
+    return records.select("TXN_ID", *RECORD_FIELDS)
 
 
 def one_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

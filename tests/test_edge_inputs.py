@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import hour_value
 from ledgerlens.functions.replies import parse_reply
 from ledgerlens.operators import graph, landing
+from ledgerlens.operators.scoring import build_records
 from ledgerlens.plans import activity, features, scoring, upsert
 from ledgerlens.session import job_dir, run_id
 from ledgerlens.streaming.feed import TXN_SCHEMA, read_transaction_feed
@@ -40,6 +41,25 @@ def test_a_reply_is_one_json_object(spark, body, ok):
     assert row.p.PARSE_OK is ok
 
 
+@pytest.mark.parametrize("value,text", [
+    ("1.50", "1.50"), ("1e2", "1e2"), ("-0.10", "-0.10"), ("7", "7"), ("true", "true"), ("null", None), ('"1.50"', "1.50"),
+    ('{"b": 1, "a": 2.0}', '{"b":1,"a":2.0}'), ("[3, 1]", "[3,1]"),
+])
+def test_reply_values_keep_their_form(spark, value, text):
+    body = f'{{"note":"\\"risk_label\\": 9","risk_score":0.5,"risk_label": {value}, "explanation":{value}}}'
+    row = spark.createDataFrame([(200, body)], "STATUS int, BODY string").select(parse_reply().alias("p")).first()
+    assert (row.p.PARSE_OK, row.p.RISK_LABEL, row.p.EXPLANATION) == (True, text, text)
+
+
+def test_hot_and_null_keys_are_joined_once(spark):
+    rows = [{"TXN_ID": i, "ACCT_NBR": "A" if i % 3 else None, "CUST_ID": "C" if i % 5 else None} for i in range(300)]
+    accounts = spark.createDataFrame([("A", "C", 1, 0, 5), (None, "C", 1, 1, 6)], "ACCT_NBR string, CUST_ID string, CANCEL_NO_CONTACT int, IS_DIGITAL int, ACCT_OPEN_DT int")
+    customers = spark.createDataFrame([("C", 1, 30, 2, 3), ("C", 2, 30, 2, 3)], "CUST_ID string, AUM_AMT int, DATE_OF_BIRTH int, YEARLYINCOMELEVEL int, CNTY_CD int")
+    got = build_records(transactions(spark, rows), accounts, customers).collect()
+    want = [(i, 5 if i % 3 and i % 5 else None, aum) for i in range(300) for aum in ((1, 2) if i % 5 else (None,))]
+    assert sorted((r.TXN_ID, r.ACCT_OPEN_DT, r.AUM_AMT) for r in got) == want
+
+
 def test_long_quoted_fields_are_well_formed(spark):
     plain = ",".join(["1"] * 18)
     lines = [
