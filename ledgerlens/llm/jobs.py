@@ -23,7 +23,7 @@ from ledgerlens.llm import (
     vector_links,
     web_archive,
 )
-from ledgerlens.llm.text import fold
+from ledgerlens.llm.text import fold, rated_texts
 from ledgerlens.session import job_dir, run_id
 from ledgerlens.sources.tables import read_table
 
@@ -60,22 +60,23 @@ def shared_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
-def _rated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rated documents outside the held-out fourth: doc_id, text, quality, toxic."""
-    docs = read_table(spark, tables_dir, "documents").where(fold("doc_id", 4) != 2).select("doc_id", "text")
-    return docs.join(read_table(spark, tables_dir, "labels").select("doc_id", "quality", "toxic"), "doc_id")
+def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ratings outside the held-out fourth."""
+    return read_table(spark, tables_dir, "labels").where(fold("doc_id", 4) != 2)
 
 
-def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_grades(spark: SparkSession, tables_dir: str, max_rated: int = 4_000) -> DataFrame:
     """Each document's expected grade, its chance of being readable at all, and whether to select it.
 
     Ratings have three grades: 0 for poor text, 1 for good text that is toxic, 2 for good text.
+    The model learns from about ``max_rated`` of them at most.
     """
     grade = F.when(F.col("quality") == 0, 0).when((F.col("quality") == 1) & (F.col("toxic") == 1), 1).when(
         (F.col("quality") == 1) & (F.col("toxic") == 0), 2
     )
-    model = quality.fit(_rated(spark, tables_dir).select("doc_id", "text", grade.alias("grade")))
-    graded = quality.grade(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    grades = _ratings(spark, tables_dir).select("doc_id", grade.alias("grade")).where("grade is not null")
+    graded = quality.grade(docs, quality.fit(rated_texts(docs, grades, max_rated)))
     readable = F.coalesce(F.get("grade_tails", F.lit(0)), F.lit(1.0))
     return graded.select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "expected_grade", readable.alias("score"), (readable >= 0.5).alias("selected")
@@ -91,9 +92,10 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
-    """Learned from the rated documents outside the held-out fourth."""
-    return toxicity.fit(_rated(spark, tables_dir).select("doc_id", "text", "toxic"))
+def toxicity_model(spark: SparkSession, tables_dir: str, max_rated: int = 100_000) -> toxicity.ToxicityModel:
+    """Learned from the rated documents outside the held-out fourth, about ``max_rated`` at most."""
+    ratings = _ratings(spark, tables_dir).select("doc_id", "toxic").where("toxic in (0, 1)")
+    return toxicity.fit(rated_texts(read_table(spark, tables_dir, "documents"), ratings, max_rated))
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,16 +41,14 @@ def _tails(position: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(position[:, None] - thresholds, -30, 30)))
 
 
-def fit(rated: DataFrame, max_rated: int = 4_000, steps: int = 80, ridge: float = 1e-5) -> QualityModel:
-    """Learn from rated texts: columns ``doc_id``, ``text`` and a whole-number ``grade`` (null grades are ignored).
+def fit(rated: DataFrame, steps: int = 80, ridge: float = 1e-5) -> QualityModel:
+    """Learn from rated texts: columns ``text`` and a whole-number ``grade`` (null grades are ignored).
 
-    At most about ``max_rated`` texts are used, chosen by a hash of the id; their hash
-    slots, and nothing else, go to the driver, where the weights are fitted. Ratings
-    that are all equal, or missing, give a model with that one grade (or grade 0).
+    The texts' hash slots, and nothing else, go to the driver, where the weights are
+    fitted; bound the texts with :func:`ledgerlens.llm.text.rated_texts`. Ratings that
+    are all equal, or missing, give a model with that one grade (or grade 0).
     """
-    rated = rated.where("grade is not null").select("doc_id", "text", F.col("grade").cast("int").alias("grade"))
-    share = min(1.0, max_rated / max(1, rated.count()))
-    rated = rated.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rated = rated.where("grade is not null").select("text", F.col("grade").cast("int").alias("grade"))
 
     def prepare(frames):
         for frame in frames:

@@ -50,6 +50,18 @@ def with_text_columns(docs: DataFrame, new: StructType, compute: Callable[[list[
     return docs.mapInArrow(extend, StructType([*docs.schema, *new]))
 
 
+def rated_texts(docs: DataFrame, ratings: DataFrame, most: int) -> DataFrame:
+    """``ratings`` joined with the texts of their documents by ``doc_id``: all, or about ``most`` chosen by a hash of the id.
+
+    Equal ratings of a document count once. The choice is made before the join, so the
+    ratings that travel to the texts are few whatever the input, and no text is shuffled.
+    """
+    ratings = ratings.distinct()
+    share = min(1.0, most / max(1, ratings.count()))
+    chosen = ratings.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def fold(doc_id: str, folds: int) -> F.Column:
     """The fold of a document: CRC-32 of its id as text, modulo ``folds``. A null id is in fold 0."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(0))

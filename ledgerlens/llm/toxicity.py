@@ -83,19 +83,17 @@ def _probability(model: ToxicityModel, best: np.ndarray, length: np.ndarray) ->
     return 1 / (1 + np.exp(-np.clip(weight * np.log1p(_surprise(model, best, length)) + bias, -30, 30)))
 
 
-def fit(rated: DataFrame, prior: float = 2000.0, drift: float = 0.2, max_rated: int = 100_000) -> ToxicityModel:
+def fit(rated: DataFrame, prior: float = 2000.0, drift: float = 0.2) -> ToxicityModel:
     """Learn from rated texts: columns ``doc_id``, ``text`` and ``toxic`` (1 or 0; other rows are ignored).
 
-    At most about ``max_rated`` texts are used, chosen by a hash of the id: two thirds
-    to score tokens, the rest to calibrate. ``prior`` is the weight of the Dirichlet
-    prior, in tokens. Each score is lowered by ``drift`` times the highest one, so that
+    Two thirds of the texts, by a hash of the id, serve to score tokens, the rest to
+    calibrate. ``prior`` is the weight of the Dirichlet prior, in tokens. Each score is lowered by ``drift`` times the highest one, so that
     clean text falls below zero on average and segments end. Counts are summed on the
-    executors; the driver gets 2^19 sums and two numbers for each calibration text.
+    executors; the driver gets 2^19 sums and three numbers for each calibration text, so
+    bound the texts with :func:`ledgerlens.llm.text.rated_texts`.
     """
     rated = rated.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, max_rated / max(1, rated.count()))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(3_000_000))
-    rated = rated.where(place < int(share * 3_000_000))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(3))
 
     def count(frames):
         counts = np.zeros((2, 1 << BITS))
@@ -106,7 +104,7 @@ def fit(rated: DataFrame, prior: float = 2000.0, drift: float = 0.2, max_rated:
         yield pd.DataFrame({"slot": slots, "clean": counts[0, slots], "toxic": counts[1, slots]})
 
     sums = (
-        rated.where(place % 3 > 0).mapInPandas(count, "slot int, clean double, toxic double")
+        rated.where(place > 0).mapInPandas(count, "slot int, clean double, toxic double")
         .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
     )
     counts = np.zeros((2, 1 << BITS))
@@ -121,7 +119,7 @@ def fit(rated: DataFrame, prior: float = 2000.0, drift: float = 0.2, max_rated:
             slots = [tokens(text) for text in frame["text"]]
             yield pd.DataFrame({"toxic": frame["toxic"], "best": [best_segment(scores[s]) for s in slots], "length": [len(s) for s in slots]})
 
-    seen = rated.where(place % 3 == 0).mapInPandas(measure, "toxic int, best double, length long").toPandas()
+    seen = rated.where(place == 0).mapInPandas(measure, "toxic int, best double, length long").toPandas()
     return calibrate(scores, *(seen[c].to_numpy(float) for c in ("toxic", "best", "length")))
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, line_dedup, quality, toxicity
+from ledgerlens.llm.text import rated_texts
 
 ASCII_LOWER = {i: i + 32 for i in range(65, 91)}
 DOCS = "doc_id long, text string, shard string"
@@ -121,6 +122,14 @@ def test_toxic_passages_are_found_in_unseen_texts(spark):
         assert any("grumbz" in row.text.encode()[p.start:p.end].decode() for p in row.toxic_passages)
 
 
+def test_ratings_are_chosen_before_they_meet_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "s") for i in range(2000)] + [(None, "x", "s")], DOCS)
+    ratings = docs.select("doc_id", F.lit(1).alias("toxic"))
+    every = rated_texts(docs, ratings.unionByName(ratings), 5000).collect()
+    assert sorted(r.doc_id for r in every) == list(range(2000)) and all(r.text == f"text {r.doc_id}" for r in every)
+    assert 100 < rated_texts(docs, ratings, 200).count() < 300
+
+
 def test_ordered_grades_are_learned(spark):
     rng = np.random.default_rng(5)
     words = {0: "zzz xxx qqq", 1: "plain okay usual", 2: "lucid elegant precise"}
