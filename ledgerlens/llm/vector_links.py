@@ -5,7 +5,8 @@ graph: each vector keeps its nearest ones except those that a kept neighbour alr
 leads to, and a few far ones. The lists that a vector got in several clusters are
 united. A search starts at the cluster's medoid, moves greedily to the most similar
 vectors and, once within range, spreads to everything in range. Every link is checked
-by its exact cosine, and a brute-force audit of sampled vectors measures the recall.
+by its exact cosine. Sampled vectors are compared with all others to measure the recall;
+where the search falls short of it, or links are too rare to tell, all are compared.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from ledgerlens.llm.components import connected_components, local_forest
 from ledgerlens.session import job_dir, run_id
 
 SPACE = ["label", "size"]
+PLACES = 1 << 30
+FOUND = "a long, b long, n long, m long"
 
 
 def build_graph(vectors: np.ndarray, degree: int = 16, pool: int = 40, stretch: float = 1.2, seed: int = 0) -> np.ndarray:
@@ -99,7 +102,7 @@ def _shards(batches):
 
 
 def _search_all(classes: DataFrame, least: float, probes: int, shard_rows: int, max_centres: int, folder: str) -> DataFrame:
-    """(a, b, n): with a = b, how many vectors ``a`` links to; with a < > b, links that connect all linked ids."""
+    """(a, b, n, m): with a = b, how many vectors ``a`` links to, with and without copies; with a < > b, links that connect all linked ids."""
     spark = classes.sparkSession
     every = max(shard_rows, -(-classes.count() // max_centres))
     large = classes.groupBy(*SPACE).count().where(F.col("count") > every).drop("count")
@@ -178,48 +181,106 @@ def _search_all(classes: DataFrame, least: float, probes: int, shard_rows: int,
                 home = np.where(all_["rank"] == 0, all_["copies"], 0)
                 medoid = np.argmax(vectors @ vectors.mean(axis=0))
                 ready = True
-            counts, a, b = [], [], []
+            counts, once, a, b = [], [], [], []
             for id_, query in zip(group["id"], _unit(group["vector"])):
                 own = at.get(id_)
                 found = range_search(query, vectors, links, np.array([medoid] if own is None else [medoid, own]), least)
                 found = found[ids[found] != id_]
                 counts.append(int(home[found].sum()))
+                once.append(np.count_nonzero(home[found]))
                 a.append(np.full(len(found), id_))
                 b.append(ids[found])
                 if sum(map(len, a[-50:])) > 1_000_000:
                     a, b = [[x] for x in local_forest(np.concatenate(a), np.concatenate(b))]
-            yield pd.DataFrame({"a": group["id"], "b": group["id"], "n": counts})
+            yield pd.DataFrame({"a": group["id"], "b": group["id"], "n": counts, "m": once})
             left, right = local_forest(np.concatenate(a), np.concatenate(b))
-            yield pd.DataFrame({"a": left, "b": right, "n": 0})
+            yield pd.DataFrame({"a": left, "b": right, "n": 0, "m": 0})
 
     met = met.repartition("shard").sortWithinPartitions("shard", "part", "id")
-    met.select("shard", "part", "id", "copies", "vector", "rank", "links").mapInPandas(search, "a long, b long, n long").write.parquet(f"{folder}/found-{probes}")
+    met.select("shard", "part", "id", "copies", "vector", "rank", "links").mapInPandas(search, FOUND).write.parquet(f"{folder}/found-{probes}")
     return spark.read.parquet(f"{folder}/found-{probes}")
 
 
-def audit(classes: DataFrame, found: DataFrame, least: float, sample: int = 256) -> float:
-    """The share of true links that was found, for ``sample`` vectors compared with all others. No link at all counts as 1."""
-    probe = classes.orderBy(F.xxhash64("id", F.lit("audit"))).limit(sample).select("id", *SPACE, "vector").toPandas()
-    if probe.empty:
-        return 1.0
-    unit = {key: (group["id"].to_numpy(), _unit(group["vector"])) for key, group in probe.groupby(SPACE)}
+def _compare(classes: DataFrame, some: pd.DataFrame, least: float) -> DataFrame:
+    """What :func:`_search_all` gives, for the vectors in ``some`` compared with all others. Those without links are left out."""
+    sent = classes.sparkSession.sparkContext.broadcast(
+        {key: (group["id"].to_numpy(), _unit(group["vector"])) for key, group in some.groupby(SPACE)}
+    )
 
     def compare(frames):
+        counts = {key: np.zeros((2, len(ids)), int) for key, (ids, _) in sent.value.items()}
+        a, b = [np.zeros(0, int)], [np.zeros(0, int)]
         for frame in frames:
             for key, group in frame.groupby(SPACE):
-                if key in unit:
-                    ids, vectors = unit[key]
-                    near = (_unit(group["vector"]) @ vectors.T >= least) & (group["id"].to_numpy()[:, None] != ids)
-                    yield pd.DataFrame({"a": ids, "true": group["copies"].to_numpy() @ near})
-
-    true = classes.select("id", "copies", *SPACE, "vector").mapInPandas(compare, "a long, true long").groupBy("a").agg(F.sum("true").alias("true"))
-    got = found.where("a = b").groupBy("a").agg(F.sum("n").alias("n"))
-    wanted, n = true.join(got, "a", "left").agg(F.sum("true"), F.sum(F.least("true", F.coalesce("n", F.lit(0))))).first()
-    return 1.0 if not wanted else n / wanted
+                if key not in counts:
+                    continue
+                ids, vectors = sent.value[key]
+                others, copies, rows = group["id"].to_numpy(), group["copies"].to_numpy(), _unit(group["vector"])
+                step = max(1, 4_000_000 // len(ids))
+                for at in range(0, len(rows), step):
+                    row, own = np.nonzero(rows[at:at + step] @ vectors.T >= least)
+                    row += at
+                    row, own = row[others[row] != ids[own]], own[others[row] != ids[own]]
+                    counts[key][0] += np.bincount(own, copies[row], len(ids)).astype(int)
+                    counts[key][1] += np.bincount(own, minlength=len(ids))
+                    a.append(ids[own])
+                    b.append(others[row])
+                    if sum(map(len, a)) > 1_000_000:
+                        a, b = [[x] for x in local_forest(np.concatenate(a), np.concatenate(b))]
+        for key, (n, m) in counts.items():
+            ids = sent.value[key][0]
+            yield pd.DataFrame({"a": ids, "b": ids, "n": n, "m": m})[m > 0]
+        left, right = local_forest(np.concatenate(a), np.concatenate(b))
+        yield pd.DataFrame({"a": left, "b": right, "n": 0, "m": 0})
+
+    return classes.select("id", "copies", *SPACE, "vector").mapInPandas(compare, FOUND)
+
+
+def compare_more(classes: DataFrame, least: float, folder: str, at: int = 0, enough: float = float("inf"), rows: int = 1 << 30) -> int:
+    """Compare vectors with all others, in an order by hash from place ``at`` on, until ``enough`` of them have links.
+
+    Starts with about ``rows`` vectors and takes more each time, but no more than the
+    driver can send at once. What is found is added to ``folder``. Returns the place
+    reached: ``PLACES`` when no vector is left.
+    """
+    total, size = classes.agg(F.count("id"), F.max("size")).first()
+    place = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(PLACES))
+    linked = 0
+    while at < PLACES and linked < enough:
+        rows = min(rows, max(1, 4_000_000 // (size or 1)))
+        end = min(PLACES, at + max(1, PLACES * rows // max(1, total)))
+        some = classes.where((place >= at) & (place < end)).select("id", *SPACE, "vector").toArrow().to_pandas()
+        _compare(classes, some, least).write.mode("append").parquet(folder)
+        if enough < float("inf"):
+            linked = classes.sparkSession.read.parquet(folder).where("a = b").select("a").distinct().count()
+        at, rows = end, 4 * rows
+    return at
+
+
+def measured_recall(found: DataFrame, true: DataFrame) -> float:
+    """The share of its links that was found of a vector, on average over those in ``true``. Copies count once."""
+    true = true.where("a = b").groupBy("a").agg(F.sum("m").alias("true"))
+    got = found.where("a = b").groupBy("a").agg(F.sum("m").alias("m"))
+    share = F.least(F.lit(1.0), F.coalesce("m", F.lit(0)) / F.col("true"))
+    return true.join(got, "a", "left").agg(F.avg(share)).first()[0]
+
+
+def _find_links(classes: DataFrame, least: float, recall: float, audited: int, shard_rows: int, max_centres: int, folder: str) -> DataFrame:
+    """The links by search if it reaches ``recall``, otherwise by comparing all vectors."""
+    exact = f"{folder}/exact"
+    at = compare_more(classes, least, exact, enough=audited, rows=256)
+    if at < PLACES:
+        true = classes.sparkSession.read.parquet(exact)
+        for probes in (2, 6, 18):
+            found = _search_all(classes, least, probes, shard_rows, max_centres, folder)
+            if measured_recall(found, true) >= recall:
+                return found
+        compare_more(classes, least, exact, at)
+    return classes.sparkSession.read.parquet(exact)
 
 
 def near_vectors(
-    vectors: DataFrame, least: float = 0.93, recall: float = 0.95, shard_rows: int = 2048, max_centres: int = 10_000
+    vectors: DataFrame, least: float = 0.93, recall: float = 0.95, shard_rows: int = 2048, max_centres: int = 10_000, audited: int = 200
 ) -> DataFrame:
     """(vec_id, n_links, component_id) for every row of ``vectors`` (vec_id, embedding, label).
 
@@ -227,7 +288,9 @@ def near_vectors(
     A null label, and an embedding that is null, zero, empty or holds a null or non-finite
     number, links with nothing. ``n_links`` counts the other vectors linked directly,
     ``component_id`` is the smallest vec_id reachable. Equal embeddings are searched once.
-    If the audited recall is below ``recall``, the search is repeated over more clusters.
+    The recall is measured on vectors with ``audited`` linked ones among them at least. If
+    it is below ``recall``, the search is repeated over more clusters, and in the end all
+    vectors are compared; so they are if fewer than ``audited`` have links.
     """
     spark = vectors.sparkSession
     folder = job_dir(spark, "vector-links", run_id())
@@ -238,14 +301,11 @@ def near_vectors(
     classes = usable.groupBy(*SPACE, "vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     classes.where("id is not null").write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    for probes in (2, 6, 18):
-        found = _search_all(classes, least, probes, shard_rows, max_centres, folder)
-        if audit(classes, found, least) >= recall:
-            break
+    found = _find_links(classes, least, recall, audited, shard_rows, max_centres, folder)
     components = connected_components(found.where("a <> b"))
     counts = found.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
-    named = classes.join(counts, "id").join(components, "id", "left").select(
-        *SPACE, "vector", (F.col("n") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
+    named = classes.join(counts, "id", "left").join(components, "id", "left").select(
+        *SPACE, "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
     linked = usable.join(named, [*SPACE, "vector"]).select("vec_id", "n_links", "component_id")
     alone = vectors.where(F.col("label").isNull() | ~F.coalesce(clean, F.lit(False)))

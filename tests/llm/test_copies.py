@@ -114,6 +114,31 @@ def test_vector_links_equal_brute_force(spark, shard_rows):
     assert np.mean([groups[r.vec_id] == r.component_id for r in got]) >= 0.95
 
 
+def test_rare_vector_links_are_all_found(spark):
+    rng = np.random.default_rng(1)
+    base = rng.normal(size=(3000, 64))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.vstack([base, base[:40] + rng.normal(size=(40, 64)) * 0.36]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    unit = np.array([v for _, v, _ in rows])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = [(int(i), int(j)) for i, j in zip(*np.nonzero(unit @ unit.T >= 0.93)) if i < j]
+    groups = least_reachable(list(range(len(rows))), links)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.near_vectors(table, 0.93, shard_rows=60).collect()}
+    assert len(links) > 15
+    assert got == {i: (sum(i in link for link in links), groups[i]) for i in groups}
+
+
+def test_vectors_are_all_compared_where_the_search_falls_short(spark):
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(100, 24))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.vstack([base + rng.normal(size=base.shape) * 0.2 for _ in range(4)]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    counts, groups = vectors_by_hand(rows, 0.93)
+    # No search reaches a recall above 1.
+    got = vector_links.near_vectors(table, 0.93, recall=1.1, shard_rows=60, audited=20).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (counts[i], groups[i]) for i in groups}
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vector_links.near_vectors(none).count() == 0
