@@ -288,6 +288,8 @@ def near_vectors(
     A null label, and an embedding that is null, zero, empty or holds a null or non-finite
     number, links with nothing. ``n_links`` counts the other vectors linked directly,
     ``component_id`` is the smallest vec_id reachable. Equal embeddings are searched once.
+    A vector without a vec_id links like any other but never names its group; if no vector
+    of the group has one, ``component_id`` is null.
     The recall is measured on vectors with ``audited`` linked ones among them at least. If
     it is below ``recall``, the search is repeated over more clusters, and in the end all
     vectors are compared; so they are if fewer than ``audited`` have links.
@@ -298,14 +300,18 @@ def near_vectors(
     clean = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     usable = vectors.where(F.col("label").isNotNull() & F.coalesce(clean, F.lit(False)))
     usable = usable.select("vec_id", "label", F.size("embedding").alias("size"), vector.alias("vector"))
-    classes = usable.groupBy(*SPACE, "vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    classes.where("id is not null").write.parquet(f"{folder}/classes")
+    classes = usable.groupBy(*SPACE, "vector").agg(F.min("vec_id").alias("name"), F.count(F.lit(1)).alias("copies"))
+    # Numbered, as a vector may have no vec_id; sorted, so that the numbers are the same each time.
+    classes = classes.sortWithinPartitions("name", "vector").withColumn("id", F.monotonically_increasing_id())
+    classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
     found = _find_links(classes, least, recall, audited, shard_rows, max_centres, folder)
     components = connected_components(found.where("a <> b"))
     counts = found.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
+    names = classes.join(components, "id").groupBy("component").agg(F.min("name").alias("least"))
+    components = components.join(names, "component").select("id", "least")
     named = classes.join(counts, "id", "left").join(components, "id", "left").select(
-        *SPACE, "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
+        *SPACE, "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("least", "name").alias("component_id")
     )
     linked = usable.join(named, [*SPACE, "vector"]).select("vec_id", "n_links", "component_id")
     alone = vectors.where(F.col("label").isNull() | ~F.coalesce(clean, F.lit(False)))

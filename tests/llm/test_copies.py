@@ -139,6 +139,15 @@ def test_vectors_are_all_compared_where_the_search_falls_short(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (counts[i], groups[i]) for i in groups}
 
 
+def test_vectors_without_an_id_are_linked_and_returned(spark):
+    turned = lambda degrees: [float(np.cos(np.radians(degrees))), float(np.sin(np.radians(degrees)))]
+    # The one at 15 degrees links its neighbours, which are too far apart to link directly.
+    rows = [(7, turned(0), 1), (None, turned(15), 1), (5, turned(30), 1), (None, turned(90), 1), (None, turned(90), 1), (9, turned(180), 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = sorted(map(tuple, vector_links.near_vectors(table, 0.93).collect()), key=str)
+    assert got == sorted([(7, 1, 5), (None, 2, 5), (5, 1, 5), (None, 1, None), (None, 1, None), (9, 0, 9)], key=str)
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vector_links.near_vectors(none).count() == 0
