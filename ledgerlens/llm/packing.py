@@ -2,13 +2,14 @@
 
 Every partition packs its own pieces by best fit, longest first. Sequences that are
 nearly full are done; the others travel on as single items to fewer partitions, where
-best fit joins them, until one partition is left. Only those remainders are shuffled
-again, and they get fewer each round.
+best fit joins them, until one partition is left or hardly any can be joined. Only the
+numbers and lengths of those remainders are shuffled again; tokens are joined at the end.
 """
 
 from __future__ import annotations
 
 import json
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -100,19 +101,22 @@ def pack(pieces: DataFrame, capacity: int = 2048, slack: int = 8, partition_rows
     tokens are done after the round that filled them. Places follow one another without
     gaps from 0. Columns named sequence_id or offset are replaced. Each round is written
     below the session's shared folder, so a lost executor repeats one round at most.
+    Partitions get as few as ``partition_rows`` allows, but no more than ``fan_in`` times
+    fewer in a round. Then a round that joins less than a hundredth is the last.
     """
     spark = pieces.sparkSession
     folder = job_dir(spark, "packing", run_id())
     pieces = pieces.drop("sequence_id", "offset")
-    pieces.write.parquet(f"{folder}/pieces")
+    pieces.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("piece")).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
     rows = pieces.count()
     partitions = max(1, -(-rows // partition_rows))
     # A sequence in the making holds at most ``capacity`` pieces, so its list stays short.
-    items = pieces.select(F.col("length").cast("int").alias("fill"), F.array(F.struct(*pieces.columns)).alias("members"))
+    length = F.col("piece.length").cast("int")
+    items = pieces.select(length.alias("fill"), F.array(F.struct("number", length.alias("length"))).alias("members"))
     kind = items.schema["members"].dataType.simpleString()
     done = []
-    for level in range(64):
+    for level in count():
         def join_bins(batches, last=partitions == 1):
             batches = [batch for batch in batches if len(batch)]
             if not batches:
@@ -129,18 +133,24 @@ def pack(pieces: DataFrame, capacity: int = 2048, slack: int = 8, partition_rows
             out = pa.table({"fill": pa.array(total, pa.int32()), "members": joined, "done": pa.array((total >= capacity - slack) | last)})
             yield from out.to_batches(max_chunksize=5000)
 
-        dealt = items.repartition(partitions, F.xxhash64(F.col("members")[0])) if partitions > 1 else items.coalesce(1)
+        dealt = items.repartition(partitions, F.xxhash64(F.col("members")[0], F.lit(level))) if partitions > 1 else items.coalesce(1)
         dealt.mapInArrow(join_bins, f"fill int, members {kind}, done boolean").write.parquet(f"{folder}/round-{level}")
         packed = spark.read.parquet(f"{folder}/round-{level}")
         done.append(packed.where("done").select("members"))
         if partitions == 1:
             break
         items = packed.where("not done").select("fill", "members")
-        partitions = min(-(-partitions // fan_in), max(1, -(-items.count() // partition_rows)))
+        made, left = packed.count(), items.count()
+        fewer = max(1, -(-partitions // fan_in), -(-left // partition_rows))
+        if fewer >= partitions and made > 0.99 * rows:
+            done.append(items.select("members"))
+            break
+        rows, partitions = left, min(fewer, partitions)
     full = done[0]
     for more in done[1:]:
         full = full.unionByName(more)
     numbered = full.withColumn("sequence_id", F.monotonically_increasing_id())
     numbered = numbered.select("sequence_id", "members", F.posexplode("members").alias("at", "member"))
     before = F.aggregate(F.slice("members", 1, F.col("at")), F.lit(0).cast("long"), lambda total, m: total + m["length"])
-    return numbered.select("member.*", "sequence_id", before.alias("offset"))
+    places = numbered.select("member.number", "sequence_id", before.alias("offset"))
+    return pieces.join(places, "number").select("piece.*", "sequence_id", "offset")

@@ -64,6 +64,15 @@ def test_packed_tokens_equal_the_tokenizer(spark):
     assert packing.pack(packing.tokenize(docs.limit(0), file)).count() == 0
 
 
+def test_sequences_that_cannot_be_joined_stay_spread(spark, monkeypatch):
+    monkeypatch.setattr(packing, "run_id", lambda run=run_id(): run)
+    pieces = spark.range(800).select(F.col("id").alias("doc_id"), (F.col("id") % 900 + 1100).alias("length"))
+    rows = packing.pack(pieces, partition_rows=50).toPandas()
+    assert sorted(rows.doc_id) == list(range(800)) and rows.sequence_id.nunique() == 800 and not rows.offset.any()
+    rounds = spark.read.parquet(job_dir(spark, "packing", packing.run_id(), "round-*"))
+    assert rounds.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 150
+
+
 def test_best_fit_takes_the_fullest_bin_with_room():
     lengths = np.random.default_rng(0).integers(1, 60, 400)
     bins, want = [], {}
