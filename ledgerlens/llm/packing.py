@@ -26,16 +26,16 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 def byte_level_encoding(definition: str) -> tiktoken.Encoding:
     """The encoder for a byte-level BPE tokenizer, from the JSON text of its ``tokenizers`` file.
 
-    It gives the same ids as that library, in less time. Strings of special tokens are
-    ordinary text. In the file's vocabulary a printable byte stands for itself, and the
+    It gives the same ids as that library, in less time, if asked to allow special tokens:
+    the file's added tokens have their own ids wherever a text holds them. In the file's vocabulary a printable byte stands for itself, and the
     others, in order, for the characters from number 256 on.
     """
     parsed = json.loads(definition)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
-    special = {token["id"] for token in parsed["added_tokens"]}
-    ranks = {bytes(letters[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if i not in special}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+    ranks = {bytes(letters[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end: int = 0) -> DataFrame:
@@ -56,7 +56,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end: in
                 part = frame.iloc[at:at + 256]
                 rows = []
                 for doc_id, text in zip(part["doc_id"], part["text"]):
-                    ids = np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes() + last
+                    ids = np.array(encoding.encode(text or "", allowed_special="all"), "<u4").tobytes() + last
                     total = len(ids) // 4
                     cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                     rows += [(doc_id, k, lo, hi - lo, ids[4 * lo:4 * hi]) for k, (lo, hi) in enumerate(zip(cuts, cuts[1:]))]

@@ -36,11 +36,12 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
 
     Of the pages with equal payloads of at least ``least_bytes``, the one with the smallest
     page_id is the response and the others revisit it; smaller payloads are all responses.
-    A null html is an empty payload, a null url an empty target. Pages need a page_id;
-    rows that repeat one give equal records. ``date`` is the crawl time in the headers.
+    A null html is an empty payload, a null url an empty target. Rows that repeat a page_id
+    give equal records. Pages without one are all responses, and their record is named by
+    a digest of url and payload. ``date`` is the crawl time in the headers.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    hashed = pages.where("page_id is not null").select(
+    hashed = pages.select(
         "page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("address")
     )
     light = hashed.select("page_id", "url", "address", F.octet_length("payload").alias("bytes"), base32_sha1(F.col("payload")).alias("digest"))
@@ -51,11 +52,12 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     )
     name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     line = lambda key, value: F.concat(F.lit(f"{key}: "), value, F.lit("\r\n"))
+    own_name = F.coalesce(name(F.col("page_id")), F.concat(F.lit("<urn:sha256:"), F.sha2(F.concat("address", "url"), 256), F.lit(">")))
     revisit = F.col("refers_to").isNotNull()
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", name(F.col("page_id"))),
+        line("WARC-Record-ID", own_name),
         line("WARC-Date", F.lit(date)),
         # A line break in a url would end the header early.
         line("WARC-Target-URI", F.regexp_replace("url", "[\r\n]+", " ")),
@@ -65,9 +67,11 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
         line("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("bytes")).cast("string")),
         F.lit("\r\n"),
     )
-    records.select(name(F.col("page_id")).alias("record_id"), header.alias("header"), "address").write.parquet(f"{folder}/headers")
-    once = hashed.select("page_id", "address", "payload").join(firsts.select(F.col("response").alias("page_id")), "page_id", "left_semi")
-    once.dropDuplicates(["address"]).select("address", "payload").write.parquet(f"{folder}/payloads")
+    records.select(own_name.alias("record_id"), header.alias("header"), "address").write.parquet(f"{folder}/headers")
+    stored = hashed.select("page_id", "address", "payload")
+    once = stored.join(firsts.select(F.col("response").alias("page_id")), "page_id", "left_semi")
+    nameless = stored.where("page_id is null").dropDuplicates(["address"]).join(firsts.where("response is null"), "address", "left_semi")
+    once.unionByName(nameless).dropDuplicates(["address"]).select("address", "payload").write.parquet(f"{folder}/payloads")
     return open_archive(pages.sparkSession, folder)
 
 
@@ -99,10 +103,10 @@ def catalog(archive: Archive) -> DataFrame:
     """What the archive holds of each page, read from its headers and payloads.
 
     page_id, payload_bytes and payload_digest (of the full payload, also for revisits),
-    record_type, and refers_to: the page a revisit points to.
+    record_type, and refers_to: the page a revisit points to. page_id is null for pages without one.
     """
     stored = archive.payloads.select("address", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
-    page = lambda field: F.regexp_extract(field, "page:(-?[0-9]+)", 1).cast("long")
+    page = lambda field: F.nullif(F.regexp_extract(field, "urn:page:(-?[0-9]+)", 1), F.lit("")).cast("long")
     return archive.headers.join(stored, "address").select(
         page(header_field("WARC-Record-ID")).alias("page_id"), "payload_bytes", "payload_digest",
         header_field("WARC-Type").alias("record_type"), page(header_field("WARC-Refers-To")).alias("refers_to"),

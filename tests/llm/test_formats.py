@@ -49,8 +49,7 @@ def test_damaged_payloads_are_noticed(spark):
 def test_packed_tokens_equal_the_tokenizer(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
-    texts = ["plain words", "a  b\n c\t d e ", None, "", "<|endoftext|> it's", "日本語 ñ\0x", "long text " * 700] + [f"number {i} " * (i % 40) for i in range(300)]
+    texts = ["plain words", "a  b\n c\t d e ", None, "", "<|endoftext|> it's", "a  <|endoftext|><|endoftext|>\n <|endoftext", "日本語 ñ\0x", "long text " * 700] + [f"number {i} " * (i % 40) for i in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = packing.pack(packing.tokenize(docs, file, capacity=128), capacity=128, partition_rows=50, fan_in=2).toPandas()
     for i, text in enumerate(texts):
