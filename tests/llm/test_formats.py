@@ -22,7 +22,7 @@ def test_archive_round_trip(spark):
     html = ["<p>é</p>", "same", "same", "", None, "WARC/1.1\r\nWARC-Type: revisit\r\n\r\n", "same", "x" * 300_000]
     pages = spark.createDataFrame([(10 - i, f"http://h/{i}\r\nX: y" if i else None, h) for i, h in enumerate(html)] + [(None, "u", "lost")], "page_id long, url string, html string")
     archive = web_archive.write_archive(pages, job_dir(spark, "test-archive", run_id()))
-    bodies = {10 - i: (h or "").encode() for i, h in enumerate(html)}
+    bodies = {10 - i: (h or "").encode() for i, h in enumerate(html)} | {None: b"lost"}
     first = {body: min(i for i, b in bodies.items() if b == body) for body in bodies.values()}
     got = {r.page_id: tuple(r)[1:] for r in web_archive.catalog(archive).collect()}
     assert got == {i: (
@@ -32,11 +32,22 @@ def test_archive_round_trip(spark):
     for row in web_archive.records(archive).collect():
         header, _, body = bytes(row.record).partition(b"\r\n\r\n")
         fields = dict(line.split(b": ", 1) for line in header.split(b"\r\n")[1:])
-        page = int(fields[b"WARC-Record-ID"].strip(b"<>").rpartition(b":")[2])
+        kind, _, name = fields[b"WARC-Record-ID"].strip(b"<>").rpartition(b":")
+        page = int(name) if kind == b"urn:page" else None
         assert body == (bodies[page] if fields[b"WARC-Type"] == b"response" else b"") + b"\r\n\r\n"
         assert int(fields[b"Content-Length"]) == len(body) - 4 and b"X" not in fields
 
 
+def test_pages_without_an_id_are_archived(spark):
+    rows = [(None, "u", "alone"), (None, "v", "alone"), (None, "u", "same"), (4, "u", "same"), (6, None, "same")]
+    archive = web_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), job_dir(spark, "test-archive", run_id()))
+    got = sorted(((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in web_archive.catalog(archive).collect()), key=str)
+    assert got == sorted([(None, 5, "response", None)] * 2 + [(None, 4, "response", None), (4, 4, "response", None), (6, 4, "revisit", 4)], key=str)
+    assert archive.payloads.count() == 2 and archive.headers.select("record_id").distinct().count() == 5
+    bodies = sorted(bytes(r.record).partition(b"\r\n\r\n")[2] for r in web_archive.records(archive).collect())
+    assert bodies == [b"\r\n\r\n", *[b"alone\r\n\r\n"] * 2, *[b"same\r\n\r\n"] * 2]
+
+
 def test_damaged_payloads_are_noticed(spark):
     folder = job_dir(spark, "test-archive", run_id())
     web_archive.write_archive(spark.createDataFrame([(1, "u", "good")], "page_id long, url string, html string"), folder)
