@@ -124,6 +124,14 @@ def near_links(classes: DataFrame, radius: int = 2, tile_rows: int = 16384) -> D
     return met.repartition("tile").sortWithinPartitions("tile", "visits").mapInPandas(compare, "a long, b long")
 
 
+def _groups(prints: DataFrame, radius: int) -> DataFrame:
+    """(fingerprint, group): for each distinct fingerprint, the smallest one it is linked to."""
+    classes = prints.select("fingerprint").distinct()
+    components = connected_components(near_links(classes.withColumn("id", F.col("fingerprint")), radius))
+    linked = components.select(F.col("id").alias("fingerprint"), F.col("component").alias("group"))
+    return classes.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("group", "fingerprint").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id): each document's fingerprint and the smallest doc_id it is linked to.
 
@@ -133,18 +141,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     repeat. A null doc_id belongs to its group but never names it.
     """
     prints = fingerprints(docs, shingle).checkpoint()
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    components = connected_components(near_links(classes.where("id is not null"), radius))
-    named = classes.join(components, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).join(_groups(prints, radius), "fingerprint")
+    names = classes.groupBy("group").agg(F.min("id").alias("component_id"))
+    named = classes.join(names, "group").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """The rows of ``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows that repeat a doc_id count as one document and leave one row. Rows without
-    a doc_id can't be told apart and all stay. Columns are those of ``docs``.
+    Rows that repeat a doc_id are one document only if their fingerprints are equal too,
+    and then leave one row. Rows without a doc_id can't be told apart and all stay.
+    Columns are those of ``docs``.
     """
-    gone = near_duplicates(docs, shingle, radius).where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    prints = fingerprints(docs.where("doc_id is not null"), shingle).checkpoint()
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).join(_groups(prints, radius), "fingerprint")
+    first = classes.groupBy("group").agg(F.min(F.struct("id", "fingerprint")).alias("first")).select("first.*")
+    own = F.pandas_udf(lambda texts: pd.Series(fingerprint(texts.tolist(), shingle)), "long")
+    rows = docs.where("doc_id is not null").select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), own("text").alias("fingerprint"))
+    kept = rows.join(first, ["id", "fingerprint"], "left_semi").dropDuplicates(["id", "fingerprint"])
+    return kept.select("row.*").unionByName(docs.where("doc_id is null"))

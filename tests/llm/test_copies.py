@@ -85,6 +85,17 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[2], rows[4], rows[5]], key=str)
 
 
+def test_documents_that_share_an_id_are_told_apart(spark):
+    text = lambda mark: " ".join(f"{mark}{i}" for i in range(50))
+    # Id 5 stands for three texts: copies of documents 2 and 3, and one that nobody else has.
+    rows = [(5, text("a")), (2, text("a")), (5, text("b")), (3, text("b")), (5, text("c")), (5, text("c"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, kept)) == [rows[1], rows[3], rows[4]]
+    groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert groups == {(5, 2), (2, 2), (5, 3), (3, 3), (5, 5)}
+
+
 def vectors_by_hand(rows: list[tuple], least: float) -> tuple[dict[int, int], dict[int, int]]:
     usable = [(i, np.array(v, float), label) for i, v, label in rows
               if label is not None and v and all(x is not None and np.isfinite(x) for x in v) and any(v)]
