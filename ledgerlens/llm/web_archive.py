@@ -37,8 +37,9 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     Of the pages with equal payloads of at least ``least_bytes``, the one with the smallest
     page_id is the response and the others revisit it; smaller payloads are all responses.
     A null html is an empty payload, a null url an empty target. Rows that repeat a page_id
-    give equal records. Pages without one are all responses, and their record is named by
-    a digest of url and payload. ``date`` is the crawl time in the headers.
+    give equal records. The record of a page without one is named by a digest of url and
+    payload; if no page with that payload has an id, all are responses. ``date`` is the
+    crawl time in the headers.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     hashed = pages.select(
@@ -48,7 +49,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     firsts = light.groupBy("address").agg(F.min("page_id").alias("response"))
     # Only ids and digests are joined by payload, so a page that thousands repeat stays cheap.
     records = light.join(firsts, "address").withColumn(
-        "refers_to", F.when((F.col("bytes") >= least_bytes) & (F.col("page_id") != F.col("response")), F.col("response"))
+        "refers_to", F.when((F.col("bytes") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("response")), F.col("response"))
     )
     name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     line = lambda key, value: F.concat(F.lit(f"{key}: "), value, F.lit("\r\n"))
@@ -68,10 +69,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
         F.lit("\r\n"),
     )
     records.select(own_name.alias("record_id"), header.alias("header"), "address").write.parquet(f"{folder}/headers")
-    stored = hashed.select("page_id", "address", "payload")
-    once = stored.join(firsts.select(F.col("response").alias("page_id")), "page_id", "left_semi")
-    nameless = stored.where("page_id is null").dropDuplicates(["address"]).join(firsts.where("response is null"), "address", "left_semi")
-    once.unionByName(nameless).dropDuplicates(["address"]).select("address", "payload").write.parquet(f"{folder}/payloads")
+    hashed.select("address", "payload").dropDuplicates(["address"]).write.parquet(f"{folder}/payloads")
     return open_archive(pages.sparkSession, folder)
 
 

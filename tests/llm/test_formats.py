@@ -42,10 +42,10 @@ def test_pages_without_an_id_are_archived(spark):
     rows = [(None, "u", "alone"), (None, "v", "alone"), (None, "u", "same"), (4, "u", "same"), (6, None, "same")]
     archive = web_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), job_dir(spark, "test-archive", run_id()))
     got = sorted(((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in web_archive.catalog(archive).collect()), key=str)
-    assert got == sorted([(None, 5, "response", None)] * 2 + [(None, 4, "response", None), (4, 4, "response", None), (6, 4, "revisit", 4)], key=str)
+    assert got == sorted([(None, 5, "response", None)] * 2 + [(None, 4, "revisit", 4), (4, 4, "response", None), (6, 4, "revisit", 4)], key=str)
     assert archive.payloads.count() == 2 and archive.headers.select("record_id").distinct().count() == 5
     bodies = sorted(bytes(r.record).partition(b"\r\n\r\n")[2] for r in web_archive.records(archive).collect())
-    assert bodies == [b"\r\n\r\n", *[b"alone\r\n\r\n"] * 2, *[b"same\r\n\r\n"] * 2]
+    assert bodies == [*[b"\r\n\r\n"] * 2, *[b"alone\r\n\r\n"] * 2, b"same\r\n\r\n"]
 
 
 def test_damaged_payloads_are_noticed(spark):
