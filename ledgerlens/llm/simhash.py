@@ -23,43 +23,30 @@ SEED = 42
 QUARTERS = [0xFFFF << shift for shift in (0, 16, 32, 48)]
 
 
-def fingerprint(texts: list[str | None], shingle: int) -> np.ndarray:
-    """64-bit SimHash of each text, as signed integers (see :func:`fingerprints`)."""
-    hashes, sizes = [], []
-    for text in texts:
-        words = (text or "").encode().lower().split()
-        if len(words) > shingle:
-            grams = map(b" ".join, zip(*(words[i:] for i in range(shingle))))
-        else:
-            grams = [b" ".join(words)] if words else []
-        before = len(hashes)
-        hashes.extend([xxhash.xxh64_intdigest(gram, SEED) for gram in grams])
-        sizes.append(len(hashes) - before)
-    hashes, sizes = np.array(hashes, np.uint64), np.array(sizes)
-    out = np.zeros(len(sizes), np.uint64)
-    filled = np.flatnonzero(sizes)
-    if len(filled):
-        starts = np.concatenate([[0], np.cumsum(sizes[filled])])
-        for i, lo, hi in zip(filled, starts[:-1], starts[1:]):
-            bits = np.unpackbits(hashes[lo:hi].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-            majority = 2 * bits.sum(axis=0, dtype=np.int64) > hi - lo
-            out[i] = np.packbits(majority, bitorder="little").view(np.uint64)[0]
-    return out.view(np.int64)
+def fingerprint(text: str | None, shingle: int) -> int:
+    """64-bit SimHash of a text, unsigned (see :func:`fingerprints`)."""
+    words = (text or "").encode().lower().split()
+    if not words:
+        return 0
+    grams = map(b" ".join, zip(*(words[i:] for i in range(shingle)))) if len(words) > shingle else [b" ".join(words)]
+    count = max(1, len(words) - shingle + 1)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(gram, SEED) for gram in grams), np.uint64, count)
+    ones = np.zeros(64, np.int64)
+    for at in range(0, count, 1 << 16):  # in slices, as a bit takes a byte here
+        ones += np.unpackbits(hashes[at:at + (1 << 16)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * ones > count, bitorder="little").view(np.uint64)[0])
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint long) for every row: the majority bits of the XXH64 hashes of its word shingles.
+    """(doc_id, version, fingerprint long) for every row: the majority bits of the XXH64 hashes of its word shingles.
 
     Words are what ASCII white space separates, with A-Z in lower case. A text of
     fewer words than a shingle counts as one shingle; a null or blank text has
-    fingerprint zero. Repeated shingles count as often as they occur.
+    fingerprint zero. Repeated shingles count as often as they occur. ``version`` is a
+    hash that tells the texts of a repeated doc_id apart.
     """
-    def batches(frames):
-        for frame in frames:
-            parts = [fingerprint(frame["text"].iloc[i:i + 500].tolist(), shingle) for i in range(0, len(frame), 500)]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "fingerprint": np.concatenate(parts) if parts else []})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(batches, "doc_id long, fingerprint long")
+    own = F.pandas_udf(lambda texts: pd.Series([fingerprint(text, shingle) for text in texts], dtype="uint64").astype("int64"), "long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), own("text").alias("fingerprint"))
 
 
 def _near(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,10 +141,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     and then leave one row. Rows without a doc_id can't be told apart and all stay.
     Columns are those of ``docs``.
     """
-    prints = fingerprints(docs.where("doc_id is not null"), shingle).checkpoint()
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).join(_groups(prints, radius), "fingerprint")
-    first = classes.groupBy("group").agg(F.min(F.struct("id", "fingerprint")).alias("first")).select("first.*")
-    own = F.pandas_udf(lambda texts: pd.Series(fingerprint(texts.tolist(), shingle)), "long")
-    rows = docs.where("doc_id is not null").select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), own("text").alias("fingerprint"))
-    kept = rows.join(first, ["id", "fingerprint"], "left_semi").dropDuplicates(["id", "fingerprint"])
+    named = docs.where("doc_id is not null")
+    prints = fingerprints(named, shingle).checkpoint()
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).join(_groups(prints, radius), "fingerprint")
+    first = classes.groupBy("group").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first")).select("first.*")
+    # Equal fingerprints of one doc_id are one document: its least version stands for all.
+    chosen = prints.join(first, ["doc_id", "fingerprint"]).groupBy("doc_id").agg(F.min("version").alias("version"))
+    rows = named.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"))
+    kept = rows.join(chosen, ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"])
     return kept.select("row.*").unionByName(docs.where("doc_id is null"))

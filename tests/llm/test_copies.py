@@ -85,6 +85,17 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[2], rows[4], rows[5]], key=str)
 
 
+def test_large_ids_stay_whole_beside_missing_ones(spark):
+    docs = spark.createDataFrame([(1152921504606846977, "a b c"), (None, "a b c"), (None, "d")], "doc_id long, text string")
+    got = [(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()]
+    assert sorted(got, key=str) == [(1152921504606846977, 1152921504606846977), (None, 1152921504606846977), (None, None)]
+
+
+def test_long_texts_are_summed_in_slices():
+    text = " ".join(f"w{i % 70_001}" for i in range(150_000))
+    assert simhash.fingerprint(text, 3) == print_by_hand(text, 3)
+
+
 def test_documents_that_share_an_id_are_told_apart(spark):
     text = lambda mark: " ".join(f"{mark}{i}" for i in range(50))
     # Id 5 stands for three texts: copies of documents 2 and 3, and one that nobody else has.
