@@ -17,8 +17,10 @@ from ledgerlens.llm import (
     line_dedup,
     packing,
     perspectives,
+    phrases,
     quality,
     simhash,
+    token_counts,
     toxicity,
     vector_links,
     web_archive,
@@ -30,9 +32,9 @@ from ledgerlens.sources.tables import read_table
 TOXIC_FROM = 0.3
 
 
-def tokenizer_file() -> str:
-    """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer, the byte-level one by default, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,3 +133,17 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation from each participant's point of view, turn by turn, with what is to be learned."""
     return perspectives.rotate(read_table(spark, tables_dir, "conversations"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 4096) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it has more than ``limit`` tokens."""
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    )
+    counted = token_counts.with_token_counts(docs, tokenizer_file("piece_bpe_32k.model"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"), top=2000, least=30)

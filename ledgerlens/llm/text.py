@@ -65,3 +65,8 @@ def rated_texts(docs: DataFrame, ratings: DataFrame, most: int) -> DataFrame:
 def fold(doc_id: str, folds: int) -> F.Column:
     """The fold of a document: CRC-32 of its id as text, modulo ``folds``. A null id is in fold 0."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def usable_vector(name: str) -> F.Column:
+    """Whether a column of numbers is there, has some, and all of them are finite."""
+    return F.coalesce((F.size(name) > 0) & F.forall(name, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
