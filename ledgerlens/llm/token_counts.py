@@ -41,30 +41,69 @@ class Vocabulary:
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.score = {model.id_to_piece(i): model.get_score(i) for i in plain}
         self.inside = {piece[i:i + 2] for piece in self.score for i in range(len(piece) - 1)}
-        self.beginnings = {piece[:i] for piece in self.score for i in range(len(piece))}
-        self.known: dict[tuple[str, str], bool] = {}
+        self.beginnings = {piece[:i]: piece[:i] for piece in self.score for i in range(len(piece))}
+        self.known: dict[str, tuple[list, list]] = {}
         sample = "a  b\u3000\ufb01 e\u0301\n"
         plain_text = model.encode(sample, out_type=str) == model.encode(sample.replace(" ", SPACE), out_type=str)
         loose = any("\n" in pair or pair[1] == SPACE != pair[0] for pair in self.inside)
         if not plain_text or loose or not any(map(model.is_byte, ids)):
             raise ValueError("only for models that leave texts as they are, cut at spaces and lines, and have byte pieces")
 
-    def cut(self, text: str) -> list[str]:
-        """The pieces of ``text``: of all neighbours that join to a piece, the best-scored and leftmost are joined first."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda i: self.score.get(parts[i] + parts[i + 1], -math.inf))
-            if parts[best] + parts[best + 1] not in self.score:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
-        return parts
+    def edges(self, piece: str) -> tuple[list, list]:
+        """What stood at the left and at the right end of ``piece`` while it was joined, from last to first.
+
+        With each part goes the score of the join that made it, infinite for a character. Of all
+        neighbours that join to a piece, the best-scored and leftmost are joined first. Both
+        lists are empty if that never gives ``piece``.
+        """
+        found = self.known.get(piece)
+        if found is None:
+            parts = list(piece)
+            left, right = [(parts[0], math.inf)], [(parts[-1], math.inf)]
+            while len(parts) > 1:
+                best = max(range(len(parts) - 1), key=lambda i: self.score.get(parts[i] + parts[i + 1], -math.inf))
+                joined = parts[best] + parts[best + 1]
+                if joined not in self.score:
+                    break
+                parts[best:best + 2] = [joined]
+                if best == 0:
+                    left.append((joined, self.score[joined]))
+                if best == len(parts) - 1:
+                    right.append((joined, self.score[joined]))
+            found = self.known[piece] = (left[::-1], right[::-1]) if len(parts) == 1 else ([], [])
+        return found
 
-    def fits(self, left: str, right: str) -> bool:
-        """Whether ``right`` can follow ``left`` in a result."""
-        known = self.known.get((left, right))
-        if known is None:
-            known = self.known[left, right] = self.cut(left + right) == ([left, right] if left else [right])
-        return known
+    def fits(self, before: str, piece: str) -> bool:
+        """Whether ``piece`` can follow ``before``: whether no join that crosses the border between them ever comes first.
+
+        Goes back from the finished pieces, undoing the later join each time. A crossing join
+        must have come before the one that was undone last.
+        """
+        rights = self.edges(piece)[0]
+        if not before or not rights:
+            return bool(rights)
+        lefts, score = self.edges(before)[1], self.score
+        i = j = 0
+        undone, in_right = -math.inf, True
+        while True:
+            (left, made_left), (right, made_right) = lefts[i], rights[j]
+            crossing = score.get(left + right)
+            if crossing is not None and (crossing > undone or crossing == undone and in_right):
+                return False
+            in_right = made_right <= made_left
+            if in_right:
+                if made_right == math.inf:
+                    return True
+                undone = made_right
+                j += 1
+            else:
+                undone = made_left
+                i += 1
+
+
+def marked(text: str) -> str:
+    """``text`` as the tokenizer reads it: with a space in front, and spaces made visible."""
+    return f" {text}".replace(" ", SPACE) if text else ""
 
 
 class State(dict):
@@ -86,20 +125,19 @@ class State(dict):
 
 
 class Counter(dict):
-    """Counts the pieces of a text, in which spaces are ``SPACE``.
+    """Counts the pieces of a :func:`marked` text.
 
     What stands between two sure cuts is read by the transducer once and then remembered
     (this dictionary). The memory for that, and for transitions, is bounded: either table
     is begun anew when it has ``max_entries``.
     """
 
-    def __init__(self, vocabulary: Vocabulary, max_entries: int = 300_000):
+    def __init__(self, vocabulary: Vocabulary, max_entries: int = 400_000):
         self.vocabulary, self.max_entries = vocabulary, max_entries
         self.forget()
 
     def forget(self) -> None:
         self.steps, self.states = 0, {}
-        self.vocabulary.known.clear()
         self.start = self.state((("", "", 0),))
 
     def state(self, open: tuple) -> State:
@@ -113,12 +151,12 @@ class Counter(dict):
         self.steps += 1
         if char not in words.score:
             return self.start, len(char.encode("utf-8", "surrogatepass"))
-        for text, before, since in state.open:
-            piece = text + char
+        longer = [(text + char, before, since) for text, before, since in state.open]
+        for piece, before, since in longer:
             if piece in words.score and words.fits(before, piece):
-                change = 1 - since
                 break
-        growing = [(text + char, before, since + change) for text, before, since in state.open if text + char in words.beginnings]
+        change = 1 - since
+        growing = [(words.beginnings[text], before, since + change) for text, before, since in longer if text in words.beginnings]
         return self.state((*growing, ("", piece, 0))), change
 
     def __missing__(self, part: str) -> int:
@@ -174,12 +212,12 @@ def with_token_counts(docs: DataFrame, model_file: str, chunk: int = 1 << 16) ->
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         machine = counter(model.value)
         for texts in batches:
-            yield pd.Series([machine.count(text) for text in texts], dtype="int64")
+            yield pd.Series([machine.count(marked(text or "")) for text in texts], dtype="int64")
 
     def state_maps(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         machine = counter(model.value)
         for chunks in batches:
-            yield pd.DataFrame([machine.state_map(chunk) for chunk in chunks], columns=["head", "count", "tail"])
+            yield pd.DataFrame([machine.state_map(chunk.replace(" ", SPACE)) for chunk in chunks], columns=["head", "count", "tail"])
 
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         machine = counter(model.value)
@@ -188,12 +226,10 @@ def with_token_counts(docs: DataFrame, model_file: str, chunk: int = 1 << 16) ->
             yield pd.Series([machine.count(head) + n + machine.count(tail or "") for head, n, tail in whole], dtype="int64")
 
     docs = docs.drop("n_tokens")
-    text = F.coalesce("text", F.lit(""))
-    marked = F.when(text == "", text).otherwise(F.concat(F.lit(SPACE), F.translate(text, " ", SPACE)))
-    long = F.char_length(text) > chunk
-    short = docs.where(~long).withColumn("n_tokens", F.pandas_udf(count, "long")(marked))
+    long = F.coalesce(F.char_length("text") > chunk, F.lit(False))
+    short = docs.where(~long).withColumn("n_tokens", F.pandas_udf(count, "long")("text"))
 
-    texts = docs.where(long).select(F.sha2("text", 256).alias("key"), marked.alias("text")).dropDuplicates(["key"])
+    texts = docs.where(long).select(F.sha2("text", 256).alias("key"), F.concat(F.lit(" "), "text").alias("text")).dropDuplicates(["key"])
     chunks = texts.select("key", F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk}}}"), F.lit(0))).alias("place", "chunk"))
     maps = chunks.repartition("key", "place").select(
         "key", "place", F.pandas_udf(state_maps, "head string, count long, tail string")("chunk").alias("map")

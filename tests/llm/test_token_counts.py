@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from ledgerlens.llm.token_counts import SPACE, Counter, Vocabulary, with_token_counts
+from ledgerlens.llm.token_counts import Counter, Vocabulary, marked, with_token_counts
 
 
 @pytest.fixture(scope="module")
@@ -47,8 +47,8 @@ def test_state_maps_compose_in_any_grouping(model_file, texts):
     with open(model_file, "rb") as file:
         machine = Counter(Vocabulary(file.read()), max_entries=2000)
     for text in texts:
-        marked = SPACE + text.replace(" ", SPACE)
-        a, b, c = (machine.state_map(marked[start:end]) for start, end in ((0, 37), (37, 127), (127, None)))
+        text = marked(text)
+        a, b, c = (machine.state_map(text[start:end]) for start, end in ((0, 37), (37, 127), (127, None)))
         left, right = machine.compose(machine.compose(a, b), c), machine.compose(a, machine.compose(b, c))
         counted = [machine.count(head) + n + machine.count(tail or "") for head, n, tail in (left, right)]
-        assert counted == [machine.count(marked)] * 2
+        assert counted == [machine.count(text)] * 2
