@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.joins import hot_keys_by_count, salted_join
+
 
 def transfer_edges(txn: DataFrame) -> DataFrame:
     """Undirected edges (SRC, DST), both directions, one row per distinct pair of different accounts."""
@@ -147,3 +149,27 @@ def hop_distances(sources: DataFrame, edges: DataFrame, max_hops: int = 3) -> Da
         reached = reached.unionByName(nxt.withColumn("HOPS", F.lit(hop)))
         frontier = nxt
     return reached.select("NODE", F.col("HOPS").cast("int"))
+
+
+def follow_in_time(sources: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The rows of ``transfers`` (SRC, DST, DAY, ...) that money from ``sources`` (NODE) may have taken, in time order.
+
+    A transfer is taken when its sender is a source, or has received a taken transfer on the
+    same or an earlier day. Each account's first such day is lowered until none changes,
+    so cycles within a day settle, whatever the order of rows. Only accounts whose day was
+    lowered send again. Accounts that send a large share of the transfers are spread over several tasks.
+    """
+    # Days of the links between two accounts; only the first one that is not too early matters.
+    links = transfers.select("SRC", "DST", "DAY").distinct().checkpoint(eager=True)
+    hot = hot_keys_by_count(links.groupBy("SRC").count(), ["SRC"], "count").checkpoint(eager=True)
+    always = F.lit(-(2**31)).cast("int")
+    reached = sources.select(F.col("NODE").alias("SRC")).distinct().withColumn("SINCE", always).checkpoint(eager=True)
+    lowered = reached
+    while not lowered.isEmpty():
+        taken = salted_join(links, lowered, ["SRC"], ["DST"], hot).where(F.col("DAY") >= F.col("SINCE"))
+        offers = taken.groupBy("DST").agg(F.min("DAY").alias("SINCE")).select(F.col("DST").alias("SRC"), "SINCE", F.lit(None).cast("int").alias("OLD"))
+        best = reached.select("SRC", "SINCE", F.col("SINCE").alias("OLD")).unionByName(offers)
+        best = best.groupBy("SRC").agg(F.min("SINCE").alias("SINCE"), F.max("OLD").alias("OLD")).checkpoint(eager=True)
+        reached = best.select("SRC", "SINCE")
+        lowered = best.where(F.col("OLD").isNull() | (F.col("SINCE") < F.col("OLD"))).select("SRC", "SINCE")
+    return salted_join(transfers, reached, ["SRC"], ["DST", "DAY"], hot).where(F.col("DAY") >= F.col("SINCE")).drop("SINCE")

@@ -197,3 +197,20 @@ FEATURE_NULL_RATES = (
         for c in _NULL_RATE_COLUMNS
     )
 )
+
+SNAPSHOT_DAYS = ("2024-12-02", "2024-12-09", "2024-12-16", "2024-12-23")
+
+
+def _weekly_snapshot(day: str) -> str:
+    """One snapshot: features of the month before, from rows loaded by then, and reports of the week after."""
+    known = f"""(SELECT * FROM sav_txn WHERE LOAD_TS < TIMESTAMP '{day}'
+      AND DATE '1970-01-01' + TX_DATE BETWEEN DATE '{day}' - 30 AND DATE '{day}' - 1)"""
+    report = "DATE '1970-01-01' + w.DATA_DT"
+    same = "w.ACCT_NBR = feats.ACCT_NBR AND w.CUST_ID = feats.CUST_ID"
+    return "(WITH " + _txn_features(known) + f"""
+SELECT DATE '{day}' AS SNAPSHOT, feats.*,
+  CASE WHEN EXISTS (SELECT 1 FROM alert_accts w WHERE {same} AND {report} BETWEEN DATE '{day}' AND DATE '{day}' + 6) THEN 1 ELSE 0 END AS y
+FROM feats WHERE NOT EXISTS (SELECT 1 FROM alert_accts w WHERE {same} AND {report} < DATE '{day}'))"""
+
+
+WEEKLY_RISK_PANEL = "\nUNION ALL\n".join(map(_weekly_snapshot, SNAPSHOT_DAYS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict, deque
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -140,3 +141,44 @@ def test_exact_results_match_reference_sql(spark, small_dir, job, reference):
     from tests.oracle import assert_matches
 
     assert_matches(job(spark, small_dir), small_dir, getattr(network_sql, reference))
+
+
+def funds_by_hand(transfers, sources):
+    """Day by day, letting transfers of a day repeat until no account is added."""
+    tainted, total, first = set(sources), defaultdict(int), {}
+    for day in sorted({t[2] for t in transfers}):
+        today = [t for t in transfers if t[2] == day]
+        while new := {b for a, b, *_ in today if a in tainted} - tainted:
+            tainted |= new
+        for a, b, _, amount in today:
+            if a in tainted and b not in sources:
+                total[b] += amount or 0
+                first.setdefault(b, day)
+    return {node: (day, total[node]) for node, day in first.items()}
+
+
+TRANSFERS = "ACCT_NBR string, OWN_TRANS_ACCT string, TX_DATE int, DRCR int, TX_AMT decimal(18,2)"
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_reported_funds_match_a_search_day_by_day(spark, seed):
+    rng = np.random.default_rng(seed)
+    transfers = [(f"n{a}", f"n{b}", int(day), int(x) or None) for a, b, day, x in rng.integers(0, [40, 40, 12, 90], (130, 4)) if a != b]
+    transfers += transfers[:5] + [(a, "hub", 3, 1) for a in ("n1", "n2")] + [("hub", f"m{i}", i % 6, 2) for i in range(60)]
+    # Each transfer as the sender's row or as the receiver's; then rows that are no transfers.
+    rows = [(a, b, day, 1, x) if i % 2 else (b, a, day, 2, x) for i, (a, b, day, x) in enumerate(transfers)]
+    rows += [("n1", "z1", 1, 3, 5), ("n1", "n1", 1, 1, 5), ("n1", None, 1, 1, 5), (None, "z2", 1, 1, 5), ("n1", "z3", None, 1, 5), ("n1", "z4", 1, None, 5)]
+    rng.shuffle(rows)
+    as_decimal = [(a, b, None if day is None else int(day), None if d is None else int(d), None if x is None else Decimal(int(x))) for a, b, day, d, x in rows]
+    alerts = spark.createDataFrame([("n1", 5), ("n1", None), ("n2", 7), ("n3", None), (None, 4)], "ACCT_NBR string, DATA_DT int")
+    got = network.reported_funds(spark.createDataFrame(as_decimal, TRANSFERS), alerts).collect()
+    want = funds_by_hand(transfers, {"n1", "n2"})
+    assert len(want) > 20 and {r.NODE: (r.TAINT_DAY, r.TAINTED_IN) for r in got} == want
+
+
+def test_reported_funds_on_the_tables(spark, odd_dir):
+    txn = spark.read.parquet(f"{odd_dir}/sav_txn.parquet").where("TX_DATE IS NOT NULL AND DRCR IN (1, 2) AND ACCT_NBR <> OWN_TRANS_ACCT")
+    transfers = [(a, b, day, x) if d == 1 else (b, a, day, x) for a, b, day, d, x in txn.select("ACCT_NBR", "OWN_TRANS_ACCT", "TX_DATE", "DRCR", "TX_AMT").collect()]
+    alerts = spark.read.parquet(f"{odd_dir}/alert_accts.parquet").where("DATA_DT IS NOT NULL AND ACCT_NBR IS NOT NULL")
+    got = network.trace_reported_funds(spark, odd_dir).collect()
+    assert {r.NODE: (r.TAINT_DAY, r.TAINTED_IN) for r in got} == funds_by_hand(transfers, {r.ACCT_NBR for r in alerts.collect()})
