@@ -46,6 +46,25 @@ def full_outer_join_null_safe(
     return joined.select(out)
 
 
+def side_by_side(tables: list[DataFrame]) -> DataFrame:
+    """Full outer join of any number of ``tables`` at once, on the column names that all share; nulls match nulls.
+
+    Each table has at most one row for a key; its columns are null where it has none. The
+    rows are put below one another and grouped by key, so there is one shuffle however
+    many tables there are, and their order doesn't matter but for that of the columns.
+    """
+    keys = [c for c in tables[0].columns if all(c in t.columns for t in tables)]
+    rest = [[c for c in t.columns if c not in keys] for t in tables]
+    names = [c for own in rest for c in own]
+    if not keys or len(set(names)) < len(names):
+        raise ValueError("the tables must share their key columns, and no others")
+    parts = [f"__{i}" for i in range(len(tables))]
+    tagged = [t.select(*keys, F.struct(*[F.col(f"`{c}`") for c in own]).alias(part)) for t, own, part in zip(tables, rest, parts)]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    found = stacked.groupBy(*keys).agg(*[F.first(part, ignorenulls=True).alias(part) for part in parts])
+    return found.select(*keys, *[F.col(f"{part}.`{c}`").alias(c) for part, own in zip(parts, rest) for c in own])
+
+
 def salted_join(
     big: DataFrame, small: DataFrame, keys: list[str], spread: list[str], hot_keys: DataFrame, how: str = "inner"
 ) -> DataFrame:

@@ -139,3 +139,43 @@ SCORE_ENCODE_JSON = (
     + SCORE_BUILD_RECORDS
     + ")"
 )
+
+SCORER_BACKTEST = (
+    "WITH "
+    + _LATEST
+    + ","
+    + _PARSED.format(source="lr")
+    + ","
+    + _OWNERS
+    + """,
+scored AS (
+  SELECT o.ACCT_NBR, o.CUST_ID, f.RISK_SCORE, EXISTS (
+    SELECT 1 FROM alert_accts w WHERE w.DATA_DT IS NOT NULL AND w.ACCT_NBR = o.ACCT_NBR AND w.CUST_ID = o.CUST_ID) AS hit
+  FROM f JOIN own o ON f.TXN_ID = o.TXN_ID
+  WHERE f.OUTCOME = 'ok' AND o.ACCT_NBR IS NOT NULL AND o.CUST_ID IS NOT NULL
+),
+t AS (SELECT UNNEST(RANGE(11)) AS i),
+c AS (
+  SELECT i, COUNT(s.hit) AS flagged, COUNT(*) FILTER (WHERE s.hit) AS hits,
+    COUNT(DISTINCT CASE WHEN s.hit IS NOT NULL THEN (s.ACCT_NBR, s.CUST_ID) END) AS flagged_accts,
+    COUNT(DISTINCT CASE WHEN s.hit THEN (s.ACCT_NBR, s.CUST_ID) END) AS hit_accts
+  FROM t LEFT JOIN scored s ON s.RISK_SCORE >= CAST(i AS DOUBLE) / 10 GROUP BY i
+)
+SELECT CAST(i / 10 AS DECIMAL(2, 1)) AS THRESHOLD, flagged AS FLAGGED_TXNS, hits AS HIT_TXNS,
+  flagged_accts AS FLAGGED_ACCTS, hit_accts AS HIT_ACCTS, CAST(hits AS DOUBLE) / NULLIF(flagged, 0) AS PRECISION,
+  CAST(hits AS DOUBLE) / NULLIF((SELECT COUNT(*) FROM scored WHERE hit), 0) AS RECALL
+FROM c"""
+)
+
+# The backlog without its requests, which are checked against SCORE_ENCODE_JSON.
+RESCORE_BACKLOG_REASONS = (
+    "WITH "
+    + _LATEST
+    + ","
+    + _PARSED.format(source="lr")
+    + """
+SELECT t.TXN_ID, (SELECT COUNT(*) FROM score_replies r WHERE r.TXN_ID = t.TXN_ID) AS CALLS,
+  COALESCE(f.OUTCOME, 'never_called') AS REASON
+FROM (SELECT DISTINCT TXN_ID FROM sav_txn) t LEFT JOIN f ON f.TXN_ID = t.TXN_ID
+WHERE f.OUTCOME IS NULL OR f.OUTCOME <> 'ok'"""
+)

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from ledgerlens.operators.joins import full_outer_join_null_safe, hot_keys_by_count, salted_join
+from itertools import permutations
+
+import pytest
+
+from ledgerlens.operators.joins import full_outer_join_null_safe, hot_keys_by_count, salted_join, side_by_side
+from ledgerlens.plans import case_sheet
+from tests.oracle import assert_matches
 
 
 def test_salted_join_equals_plain_join_on_a_hot_key(spark):
@@ -28,3 +34,21 @@ def test_null_safe_full_outer_join_matches_nulls_and_multiplies_repeats(spark):
     expected = sorted([("A", "C1", 1, 10), ("A", "C1", 3, 10), (None, "C4", 2, 20), ("B", "C2", None, 30)], key=repr)
     for keys in (["ACCT", "CUST"], None):
         assert sorted(map(tuple, full_outer_join_null_safe(left, right, keys).collect()), key=repr) == expected
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_case_sheet_matches_reference_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_matches(case_sheet.account_case_sheet(spark, tables_dir), tables_dir, case_sheet.ACCOUNT_CASE_SHEET)
+
+
+def test_tables_side_by_side_in_any_order(spark):
+    a = spark.createDataFrame([("x", None, 1), ("X", "c", 2), (None, None, None)], "k string, j string, a int")
+    b = spark.createDataFrame([("x", None, 3), ("x ", "c", 4)], "k string, j string, b int")
+    c = spark.createDataFrame([(None, None, 5), ("x", None, None)], "j string, k string, c int")
+    want = {("x", None, 1, 3, None), ("X", "c", 2, None, None), (None, None, None, None, 5), ("x ", "c", None, 4, None), (None, "x", None, None, None)}
+    for order in permutations((a, b, c)):
+        rows = side_by_side(list(order)).select("k", "j", "a", "b", "c").collect()
+        assert len(rows) == len(want) and set(map(tuple, rows)) == want
+    with pytest.raises(ValueError):
+        side_by_side([a, b.withColumnRenamed("b", "a"), c])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import scoring as ops
 from ledgerlens.plans import scoring as jobs
 from ledgerlens.plans import scoring_sql as sql
+from ledgerlens.session import job_dir, run_id
 from tests.oracle import assert_matches, duck_rows
 
 CASES = [
@@ -22,6 +23,7 @@ CASES = [
     (jobs.scoring_outcome_summary, sql.SCORING_OUTCOME_SUMMARY),
     (jobs.risk_label_by_account, sql.RISK_LABEL_BY_ACCOUNT),
     (jobs.score_transactions, sql.SCORE_TRANSACTIONS),
+    (jobs.scorer_backtest, sql.SCORER_BACKTEST),
 ]
 
 
@@ -91,3 +93,47 @@ def test_scorer_applied_per_partition_keeps_failures_as_rows(spark, tiny_dir):
     counts = {r.OUTCOME: r["count"] for r in scored.groupBy("OUTCOME").count().collect()}
     assert set(counts) <= {"ok", "exception"} and counts.get("exception", 0) > 0
     assert scored.where((F.col("OUTCOME") == "exception") & ~F.col("ERROR").startswith("TimeoutError")).count() == 0
+
+
+def test_values_other_than_strings_stay_as_written(spark):
+    # Made-up replies: numbers and nested values in unusual forms, the same keys further inside, and a repeated key.
+    nested = '{"b":1.50, "a":1e2,"risk_label":[1.0,"]}\\\\\\""]}'
+    replies = [
+        ('{"x":{"risk_label":7.0},"risk_label": 7.00 ,"risk_score":1,"explanation":' + nested + "}", "7.00", nested),
+        ('{"explanation":[ 1.0 , {}],"risk_score":1,"risk_label":true}', "true", "[ 1.0 , {}]"),
+        ('{"y":"risk_label","risk\\u005flabel":5,"risk_score":1,"explanation":"1.50"}', "5", "1.50"),
+        ('{"risk_label":"a","risk_label":"b","risk_score":1,"explanation":"x"}', None, None),
+    ]
+    table = spark.createDataFrame([(i, 200, body, None) for i, (body, _, _) in enumerate(replies)], ops.RESPONSE_SCHEMA)
+    got = ops.score_outcomes(table).orderBy("TXN_ID").collect()
+    assert [(r.RISK_LABEL, r.EXPLANATION) for r in got] == [r[1:] for r in replies]
+    assert [r.OUTCOME for r in got] == ["ok", "ok", "ok", "exception"]
+
+
+def test_threshold_curve_without_scores(spark):
+    none = spark.createDataFrame([], "RISK_SCORE double, ACCT_NBR string, CUST_ID string")
+    curve = jobs.threshold_curve(none, none).collect()
+    assert [float(r.THRESHOLD) for r in curve] == [i / 10 for i in range(11)]
+    assert {tuple(r)[1:] for r in curve} == {(0, 0, 0, 0, None, None)}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_backlog_has_every_transaction_without_a_score(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    backlog = jobs.rescore_backlog(spark, tables_dir)
+    assert_matches(backlog.drop("PAYLOAD"), tables_dir, sql.RESCORE_BACKLOG_REASONS)
+    everything = jobs.score_encode_json(spark, tables_dir).distinct()
+    assert backlog.join(everything, ["TXN_ID", "PAYLOAD"], "left_anti").isEmpty()
+
+
+def test_backlog_is_empty_after_usable_replies(spark, odd_dir):
+    folder = job_dir(spark, "backlog-test", run_id())
+    for name in ("sav_txn", "accts", "cust_info"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    replies = spark.read.parquet(f"{odd_dir}/score_replies.parquet")
+    usable = F.lit('{"risk_label":"low","risk_score":0.1,"explanation":""}')
+    later = jobs.rescore_backlog(spark, odd_dir).select(
+        "TXN_ID", F.lit("2030-01-01").cast("timestamp_ntz").alias("CALL_TS"), F.lit(200).alias("STATUS"), usable.alias("BODY"), F.lit(None).cast("string").alias("ERROR")
+    )
+    replies.unionByName(later).write.parquet(f"{folder}/score_replies.parquet")
+    assert jobs.rescore_backlog(spark, folder).isEmpty()
