@@ -179,3 +179,11 @@ SELECT t.TXN_ID, (SELECT COUNT(*) FROM score_replies r WHERE r.TXN_ID = t.TXN_ID
 FROM (SELECT DISTINCT TXN_ID FROM sav_txn) t LEFT JOIN f ON f.TXN_ID = t.TXN_ID
 WHERE f.OUTCOME IS NULL OR f.OUTCOME <> 'ok'"""
 )
+
+EXPORT_SCORED_TXNS = f"""
+WITH s AS ({SCORE_TRANSACTIONS}),
+d AS (SELECT * FROM (
+  SELECT TXN_ID, TX_DATE, ACCT_NBR, CUST_ID, ROW_NUMBER() OVER (
+    PARTITION BY TXN_ID ORDER BY LOAD_TS, ACCT_NBR NULLS FIRST, CUST_ID NULLS FIRST, TX_DATE NULLS FIRST) AS rn
+  FROM sav_txn) WHERE rn = 1)
+SELECT TXN_ID, d.TX_DATE, d.ACCT_NBR, d.CUST_ID, s.* EXCLUDE (TXN_ID) FROM s JOIN d USING (TXN_ID)"""
