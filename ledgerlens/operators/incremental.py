@@ -5,23 +5,17 @@ rates and the most frequent code), so each batch of transactions is first
 reduced to *partials*: per key, row counts and exact sums (one ``all`` row), and
 per key and code the number of rows with that channel or transaction-type code.
 Partials of two batches add up; the features are then finalised from the
-merged partials and equal the features computed over all rows at once.
-
-``merge_batch`` applies one batch to a :class:`BatchTable`: it merges the batch's
-partials with the stored partials of the keys it touches, finalises those keys
-and commits both as one batch. Rows with a null key part are ignored.
+merged partials and equal the features computed over all rows at once. Rows
+with a null key part are ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import VIRTUAL_COUNTERPARTY, is_early_hour, is_in, is_out
 from ledgerlens.operators.aggregates import with_account_key
-from ledgerlens.sources.batch_table import BatchTable
 from ledgerlens.sources.tables import ACCOUNT_KEY
 
 FEATURE_PARTIAL_KEYS = ACCOUNT_KEY + ["KIND", "CODE"]
@@ -106,54 +100,3 @@ def finalize_features(partials: DataFrame) -> DataFrame:
         mode_of("channel").cast("int").alias("CHANNEL_CODE"),
         mode_of("trn").cast("int").alias("TRN_CODE"),
     )
-
-
-def _null_safe_semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(keys_df[k])
-        cond = c if cond is None else cond & c
-    return df.join(keys_df, cond, "left_semi")
-
-
-def merge_batch(
-    table: BatchTable,
-    batch_id: int,
-    batch_partials: DataFrame,
-    partial_keys: list[str],
-    result_keys: list[str],
-    merge: Callable[[DataFrame], DataFrame],
-    finalize: Callable[[DataFrame], DataFrame],
-) -> bool:
-    """Apply one batch of partials: merge with the stored partials of touched keys, finalise, commit.
-
-    Returns False (and writes nothing) when the batch id is already committed.
-    Every ``snapshot_every`` batches the full merged state is also written, which
-    bounds how many batches a reader combines.
-    """
-    if table.is_committed(batch_id):
-        return False
-    touched = batch_partials.select(*result_keys).distinct()
-    stored = table.latest("partials", partial_keys, snapshot_part="partials_snapshot")
-    if stored is None:
-        merged = merge(batch_partials)
-        snapshot = None
-    else:
-        relevant = _null_safe_semi(stored, touched, result_keys)
-        merged = merge(relevant.unionByName(batch_partials))
-        snapshot = None
-        if table.should_snapshot(batch_id):
-            untouched = stored.join(touched, [stored[k].eqNullSafe(touched[k]) for k in result_keys], "left_anti")
-            snapshot = untouched.unionByName(merged)
-    staging = table.begin(batch_id)
-    merged = table.write_part(staging, "partials", merged)
-    table.write_part(staging, "result", finalize(merged))
-    if snapshot is not None:
-        snapshot = table.write_part(staging, "partials_snapshot", snapshot)
-        table.write_part(staging, "result_snapshot", finalize(snapshot))
-    return table.publish(staging, batch_id)
-
-
-def current_result(table: BatchTable, result_keys: list[str]) -> DataFrame | None:
-    """The newest finalised row per key."""
-    return table.latest("result", result_keys, snapshot_part="result_snapshot")

@@ -1,92 +1,57 @@
 """Keeping the per-account transaction features current with daily merges.
 
-The initial build covers rows loaded before a cut-off; every later load day is
-then merged in order, by key, into the stored feature table. Each merge is a
-committed batch (see :class:`ledgerlens.sources.batch_table.BatchTable`), so the
-table is persisted after every day and merging a day again changes nothing.
+The initial build covers rows loaded before a cut-off; every later load day is then merged
+in order. What is stored of a load day are partial results by account, in a partition of
+their own, so merging a day again changes nothing, and merging it after rows were
+corrected or added takes the correction over. The features are added up on reading.
 """
 
 from __future__ import annotations
 
 import datetime
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.incremental import (
-    FEATURE_PARTIAL_KEYS,
-    current_result,
-    feature_partials,
-    finalize_features,
-    merge_batch,
-    merge_feature_partials,
-)
-from ledgerlens.session import job_dir, source_key, work_root
+from ledgerlens.operators.incremental import feature_partials, finalize_features, merge_feature_partials
+from ledgerlens.session import job_dir, source_key
 from ledgerlens.sources import tables as src
-from ledgerlens.sources.batch_table import BatchTable
-from ledgerlens.sources.files import list_names, make_dirs, read_text, write_text
-from ledgerlens.sources.tables import ACCOUNT_KEY
+from ledgerlens.sources.batches import BATCH, read_batches, write_batch
 
 EPOCH = datetime.date(1970, 1, 1)
 # Version of the stored table's layout; a new layout gets a new folder, never old state.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 INITIAL_BATCH = 0
 
 
-def merge_features_batch(table: BatchTable, batch_id: int, transactions: DataFrame) -> bool:
-    """Merge one batch of transactions into the stored feature table; False if it was merged before."""
-    return merge_batch(
-        table, batch_id, feature_partials(transactions), FEATURE_PARTIAL_KEYS, ACCOUNT_KEY,
-        merge_feature_partials, finalize_features,
-    )
+def merge_load_day(arrivals: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Store the partial features of all rows that arrived on a load day, in place of what was stored of it."""
+    write_batch(feature_partials(arrivals), table_dir, batch_id)
 
 
-def features_table(table: BatchTable) -> DataFrame | None:
-    """The stored features: one row per key, from its latest merge."""
-    return current_result(table, ACCOUNT_KEY)
+def stored_features(spark: SparkSession, table_dir: str, transactions: DataFrame, batches: list[int]) -> DataFrame:
+    """The features over the given ``batches``: one row per key."""
+    partials = read_batches(spark, table_dir, feature_partials(transactions).schema).where(F.col(BATCH).isin(batches))
+    return finalize_features(merge_feature_partials(partials))
 
 
-def run_daily_upsert(spark: SparkSession, transactions: DataFrame, table_root: str, cutoff: datetime.date) -> DataFrame:
+def run_daily_upsert(spark: SparkSession, transactions: DataFrame, table_dir: str, cutoff: datetime.date) -> DataFrame:
     """Initial build from rows loaded before ``cutoff``, then one merge per later LOAD_TS day, in order.
 
     The list of load days is the only thing collected to the Spark driver (one date per day).
     """
-    work_root(spark)
-    table = BatchTable(spark, table_root)
-    cutoff_ts = F.lit(datetime.datetime.combine(cutoff, datetime.time())).cast("timestamp_ntz")
-    merge_features_batch(table, INITIAL_BATCH, transactions.where(F.col("LOAD_TS") < cutoff_ts))
-    later = transactions.where(F.col("LOAD_TS") >= cutoff_ts)
-    days = sorted(r[0] for r in later.select(F.to_date("LOAD_TS").alias("D")).distinct().collect())
+    midnight = lambda day: F.lit(datetime.datetime.combine(day, datetime.time())).cast("timestamp_ntz")
+    merge_load_day(transactions.where(F.col("LOAD_TS") < midnight(cutoff)), table_dir, INITIAL_BATCH)
+    later = transactions.where(F.col("LOAD_TS") >= midnight(cutoff))
+    days = sorted(r[0] for r in later.select(F.to_date("LOAD_TS")).distinct().collect())
     for day in days:
-        batch_id = (day - EPOCH).days
-        if table.is_committed(batch_id):
-            continue
-        merge_features_batch(table, batch_id, later.where(F.to_date("LOAD_TS") == F.lit(day)))
-    return features_table(table)
-
-
-def current_root(spark: SparkSession, transactions: DataFrame, root: str, cutoff: datetime.date) -> str:
-    """The folder of the table to go on with: a new one when rows were added to a load day merged before.
-
-    Merged features can't take a day's rows a second time, so such a change builds the
-    table anew. Each folder has a small file beside it with the row count of every load
-    day (the days before ``cutoff`` together) that it was started or continued with.
-    """
-    load_day = F.greatest(F.to_date("LOAD_TS"), F.date_sub(F.lit(cutoff), 1))
-    rows = {str(day): n for day, n in transactions.groupBy(load_day).count().collect()}
-    versions = [int(name[5:-5]) for name in list_names(spark, root) if name.startswith("rows-") and name.endswith(".json")]
-    version = max(versions, default=0)
-    if versions:
-        before = json.loads(read_text(spark, f"{root}/rows-{version}.json"))
-        version += any(rows.get(day) != n for day, n in before.items())
-    make_dirs(spark, root)
-    write_text(spark, f"{root}/rows-{version}.json", json.dumps(rows))
-    return f"{root}/table-{version}"
+        # A range of LOAD_TS, so that the scan skips what was loaded on other days.
+        arrivals = later.where((F.col("LOAD_TS") >= midnight(day)) & (F.col("LOAD_TS") < midnight(day + datetime.timedelta(1))))
+        merge_load_day(arrivals, table_dir, (day - EPOCH).days)
+    return stored_features(spark, table_dir, transactions, [INITIAL_BATCH, *((day - EPOCH).days for day in days)])
 
 
 def upsert_account_features(spark: SparkSession, tables_dir: str, cutoff: datetime.date = datetime.date(2024, 12, 1)) -> DataFrame:
     """Per-account features built from rows loaded before 2024-12-01 and merged day by day after."""
-    root = job_dir(spark, "upsert_account_features", LAYOUT_VERSION, source_key(tables_dir))
-    transactions = src.read_transactions(spark, tables_dir)
-    return run_daily_upsert(spark, transactions, current_root(spark, transactions, root, cutoff), cutoff)
+    table_dir = job_dir(spark, "upsert_account_features", LAYOUT_VERSION, source_key(tables_dir))
+    return run_daily_upsert(spark, src.read_transactions(spark, tables_dir), table_dir, cutoff)

@@ -1,24 +1,38 @@
-"""Daily upserts equal the all-at-once features, and merging a day again changes nothing."""
+"""Daily merges equal the all-at-once features; merging again changes nothing but what was corrected."""
 
 from __future__ import annotations
 
 import datetime
 
+from pyspark.sql import functions as F
+
+from ledgerlens.operators.aggregates import account_transaction_features
 from ledgerlens.plans import features_sql, upsert
 from ledgerlens.session import job_dir, run_id
-from ledgerlens.sources.batch_table import BatchTable
 from tests.oracle import assert_matches
 
+CUTOFF = datetime.date(2025, 1, 20)
+
+
+def rows(features) -> list:
+    return sorted(map(str, features.collect()))
+
 
 def test_daily_merges_equal_full_recompute(spark, odd_dir):
     txn = spark.read.parquet(f"{odd_dir}/sav_txn.parquet")
-    root = job_dir(spark, "upsert-test", run_id())
-    result = upsert.run_daily_upsert(spark, txn, root, datetime.date(2024, 12, 1))
+    table = job_dir(spark, "upsert-test", run_id())
+    result = upsert.run_daily_upsert(spark, txn, table, datetime.date(2024, 12, 1))
     assert_matches(result, odd_dir, features_sql.ACCOUNT_TXN_FEATURES)
-    table = BatchTable(spark, root)
-    batches = table.committed_ids()
-    assert batches[0] == 0 and len(batches) > 10
-    day = batches[-1]
-    again = upsert.merge_features_batch(table, day, txn.where("LOAD_TS >= '2024-12-01'"))
-    assert again is False and table.committed_ids() == batches
-    assert_matches(upsert.features_table(table), odd_dir, features_sql.ACCOUNT_TXN_FEATURES)
+
+
+def test_repeated_and_corrected_load_days(spark, odd_dir):
+    txn = spark.read.parquet(f"{odd_dir}/sav_txn.parquet")
+    table = job_dir(spark, "upsert-test", run_id())
+    first = rows(upsert.run_daily_upsert(spark, txn, table, CUTOFF))
+    day = txn.where("LOAD_TS >= '2025-01-21' AND LOAD_TS < '2025-01-22'")
+    assert not day.isEmpty()
+    upsert.merge_load_day(day, table, (datetime.date(2025, 1, 21) - upsert.EPOCH).days)
+    assert rows(upsert.run_daily_upsert(spark, txn, table, CUTOFF)) == first
+    # The same number of rows on each day, but other amounts; then a day less.
+    corrected = txn.withColumn("TX_AMT", (F.col("TX_AMT") * 2).cast("decimal(18,2)")).where("LOAD_TS < '2025-01-22' OR LOAD_TS >= '2025-01-23'")
+    assert rows(upsert.run_daily_upsert(spark, corrected, table, CUTOFF)) == rows(account_transaction_features(corrected)) != first
