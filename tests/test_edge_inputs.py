@@ -118,16 +118,10 @@ def test_rows_added_to_a_merged_day_appear(spark):
         days = [datetime.datetime(2024, 11, 5), datetime.datetime(2024, 12, 2), datetime.datetime(2024, 12, 3)]
         return transactions(spark, [{"TXN_ID": i, "ACCT_NBR": "A", "CUST_ID": "C", "DRCR": 1, "LOAD_TS": days[i % 3]} for i in range(n)])
 
-    root, cutoff = job_dir(spark, "upsert-test", run_id()), datetime.date(2024, 12, 1)
-
-    def run(table):
-        folder = upsert.current_root(spark, table, root, cutoff)
-        return folder, upsert.run_daily_upsert(spark, table, folder, cutoff).first().TXN_COUNT
-
-    first, count = run(rows(3))
-    assert count == 3 and run(rows(3)) == (first, 3)
-    later, count = run(rows(5))
-    assert later != first and count == 5
+    table, cutoff = job_dir(spark, "upsert-test", run_id()), datetime.date(2024, 12, 1)
+    count = lambda n: upsert.run_daily_upsert(spark, rows(n), table, cutoff).first().TXN_COUNT
+    # The same rows twice change nothing; rows added to days merged before are counted.
+    assert [count(3), count(3), count(5)] == [3, 3, 5]
 
 
 def test_files_with_old_dates_are_read(spark, tmp_path):
