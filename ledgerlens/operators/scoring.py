@@ -21,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.functions.replies import NO_REPLY, outcome, parse_reply, report_text
 from ledgerlens.operators.joins import hot_keys_by_count, salted_join
@@ -39,8 +40,8 @@ NUMBER_FIELDS = ("TX_AMT", "PB_BAL", "DAY_OF_WEEK", "AUM_AMT")
 
 RESPONSE_SCHEMA = "TXN_ID bigint, STATUS int, BODY string, ERROR string"
 
-# A scorer maps one JSON request body to (status, body); it may raise.
-Scorer = Callable[[str], tuple[int, str]]
+# A scorer maps one JSON request body to (status, body); it may raise. It gets other values too if asked for.
+Scorer = Callable[..., tuple[int, str]]
 
 
 def build_records(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -83,8 +84,16 @@ def payload(records: DataFrame) -> DataFrame:
     return records.select("TXN_ID", body.alias("PAYLOAD"))
 
 
-def apply_scorer(requests: DataFrame, make_scorer: Callable[[], Scorer], in_flight: int = 8) -> DataFrame:
-    """Call a Python scorer for every request (TXN_ID, PAYLOAD) and return its responses.
+def apply_scorer(
+    requests: DataFrame,
+    make_scorer: Callable[[], Scorer],
+    in_flight: int = 8,
+    arguments: tuple[str, ...] = ("PAYLOAD",),
+    kept: tuple[str, ...] = ("TXN_ID",),
+) -> DataFrame:
+    """Call a Python scorer for every request and return its responses: the ``kept`` columns, STATUS, BODY and ERROR.
+
+    The scorer gets the columns named in ``arguments``, in that order.
 
     ``make_scorer`` runs once per task on the executor, so connections are opened
     per partition, not per row. It travels to the executors with the task, so it
@@ -99,20 +108,22 @@ def apply_scorer(requests: DataFrame, make_scorer: Callable[[], Scorer], in_flig
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = make_scorer()
 
-        def call(request: str) -> tuple[int | None, str | None, str | None]:
+        def call(*values) -> tuple[int | None, str | None, str | None]:
             try:
-                status, body = scorer(request)
+                status, body = scorer(*values)
                 return int(status), body, None
             except Exception as exc:
                 return None, None, f"{type(exc).__name__}: {exc}"
 
         with ThreadPoolExecutor(in_flight) as pool:
             for batch in batches:
-                out = pd.DataFrame(list(pool.map(call, batch["PAYLOAD"])), columns=["STATUS", "BODY", "ERROR"], dtype=object)
-                out.insert(0, "TXN_ID", batch["TXN_ID"].to_numpy())
-                yield out.astype({"STATUS": "Int32"})
+                answers = list(pool.map(call, *[batch[c] for c in arguments]))
+                out = pd.DataFrame(answers, columns=["STATUS", "BODY", "ERROR"], index=batch.index, dtype=object)
+                yield batch[list(kept)].join(out.astype({"STATUS": "Int32"}))
 
-    return requests.select("TXN_ID", "PAYLOAD").mapInPandas(run, RESPONSE_SCHEMA)
+    needed = requests.select(*dict.fromkeys([*kept, *arguments]))
+    response = StructType([*needed.select(*kept).schema, *StructType.fromDDL("STATUS int, BODY string, ERROR string")])
+    return needed.mapInPandas(run, response)
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
