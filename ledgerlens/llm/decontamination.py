@@ -56,7 +56,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("words")).where("size(words) > 0")
     # At most window - 1 numbers; usually none, and then no text is searched for short items.
     short = sorted(r[0] for r in items.where(F.size("words") < window).select(F.size("words")).distinct().collect())
-    texts = docs.where("text is not null").select(F.md5("text").alias("digest"), "text")
+    # Each text once. Copies are dropped before they are sent anywhere, so that no task gets them all.
+    texts = docs.where("text is not null").select(F.md5("text").alias("digest"), "text").dropDuplicates(["digest"])
 
     def marks(table: DataFrame) -> Column:
         return F.array_distinct(F.concat(_kept("runs", window - gram + 1), *[f"runs_{n}" for n in short]))
@@ -74,8 +75,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     )
 
     # Extend: every window that holds a matching run is compared in full.
-    found = texts.join(matches, "digest").groupBy("digest").agg(F.first("text").alias("text"), F.first("marks").alias("marks"))
-    found = _hashed(found.select("digest", "marks", words(F.col("text")).alias("words")), gram, short)
+    found = texts.join(matches, "digest").select("digest", "marks", words(F.col("text")).alias("words"))
+    found = _hashed(found, gram, short)
     n = F.size("words")
     around = F.flatten(F.transform("runs", lambda run, i: F.when(
         F.array_contains("marks", run) & (n >= window),

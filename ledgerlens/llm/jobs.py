@@ -26,6 +26,7 @@ from ledgerlens.llm import (
     web_archive,
 )
 from ledgerlens.llm.text import fold, rated_texts
+from ledgerlens.operators.joins import hot_keys_by_count, salted_join
 from ledgerlens.session import job_dir, run_id
 from ledgerlens.sources.tables import read_table
 
@@ -117,7 +118,8 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = found.select("digest", decontamination.covered(F.col("spans")).alias("hit"), "items")
     counted = docs.select("doc_id", F.md5("text").alias("digest"), F.size(decontamination.words(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce("hit", F.lit(0).cast("long"))
-    return counted.join(hits, "digest", "left").select(
+    copied = hot_keys_by_count(counted.groupBy("digest").count(), ["digest"], "count")
+    return salted_join(counted, hits, ["digest"], ["doc_id"], copied, "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
