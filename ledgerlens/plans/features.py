@@ -23,7 +23,7 @@ from ledgerlens.operators.joins import full_outer_join_null_safe
 from ledgerlens.session import job_dir, run_id, source_key
 from ledgerlens.sources import files
 from ledgerlens.sources import tables as src
-from ledgerlens.sources.catalog import read_catalog_table, register_parquet_tables
+from ledgerlens.sources.catalog import read_catalog_table, register_parquet_tables, store_by_key
 from ledgerlens.sources.csv import read_csv, write_csv, write_single_csv
 
 SOURCE_TABLES = (src.ACCOUNTS, src.ALERTS, src.CUSTOMERS, src.TRANSACTIONS)
@@ -75,6 +75,21 @@ def account_txn_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return account_transaction_features(src.read_transactions(spark, tables_dir))
 
 
+def account_txn_features_by_key(spark: SparkSession, tables_dir: str, database: str = "ledgerlens_by_key") -> DataFrame:
+    """The thirteen features from transactions stored by account key, which are grouped where they lie.
+
+    There are as many parts as the session has shuffle partitions. All rows of an account lie in
+    one part: a very busy account takes its task longer, but no more memory, as rows are added up one by one.
+    """
+    name = f"transactions_{run_id()}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{job_dir(spark, 'catalog', database)}'")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = store_by_key(
+        src.read_transactions(spark, tables_dir), database, name, src.ACCOUNT_KEY, buckets, job_dir(spark, "by-key", name)
+    )
+    return account_transaction_features(stored)
+
+
 # --- the feature table --------------------------------------------------------------------
 
 

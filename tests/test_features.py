@@ -66,3 +66,9 @@ def test_one_pass_profiles_equal_two_separate_feature_tables(spark, odd_dir):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     diff = jobs.profile_diff_raw_vs_filled(spark, odd_dir)
     assert diff.count() > 0 and diff.where(F.col("RAW_VALUE").eqNullSafe(F.col("FILLED_VALUE"))).count() == 0
+
+
+def test_transactions_stored_by_key_are_grouped_without_a_shuffle(spark, odd_dir):
+    table = jobs.account_txn_features_by_key(spark, odd_dir)
+    assert_matches(table, odd_dir, sql.ACCOUNT_TXN_FEATURES)
+    assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
