@@ -30,8 +30,7 @@ def _flag(predicate: Column) -> Column:
 def feature_partials(txn: DataFrame) -> DataFrame:
     """Per key: one 'all' row of counts and sums, and one row per (kind, code) with its row count."""
     keyed = with_account_key(txn)
-    measures = F.struct(
-        F.lit(1).alias("N"),
+    measures = (
         F.col("TX_AMT").cast("decimal(38,2)").alias("AMT_SUM"),
         F.col("TX_AMT").isNotNull().cast("int").alias("AMT_N"),
         F.col("eb_check").cast("long").alias("EB_SUM"),
@@ -45,30 +44,27 @@ def feature_partials(txn: DataFrame) -> DataFrame:
         _flag(is_in()).alias("IN_N"),
         _flag(is_early_hour("TX_TIME")).alias("EARLY_N"),
     )
-    entries = F.array(
-        F.struct(F.lit("all").alias("KIND"), F.lit(None).cast("int").alias("CODE"), measures.alias("M")),
-        F.struct(F.lit("channel").alias("KIND"), F.col("CHANNEL_CODE").alias("CODE"), F.lit(None).cast(measures_type()).alias("M")),
-        F.struct(F.lit("trn").alias("KIND"), F.col("TRN_CODE").alias("CODE"), F.lit(None).cast(measures_type()).alias("M")),
-    )
-    exploded = keyed.select(*ACCOUNT_KEY, F.inline(entries)).where(
-        (F.col("KIND") == "all") | F.col("CODE").isNotNull()
+    totals = keyed.select(*ACCOUNT_KEY, *measures).groupBy(*ACCOUNT_KEY).agg(
+        F.count(F.lit(1)).alias("N"), *[F.sum(c).alias(c) for c in _SUMS if c != "N"]
     )
-    return exploded.groupBy(*FEATURE_PARTIAL_KEYS).agg(
-        F.count(F.lit(1)).alias("N"),
-        *[F.sum(F.col(f"M.{c}")).alias(c) for c in _SUMS if c != "N"],
-    )
-
-
-def measures_type() -> str:
-    return (
-        "struct<N:int,AMT_SUM:decimal(38,2),AMT_N:int,EB_SUM:bigint,EB_N:int,MB_SUM:bigint,MB_N:int,"
-        "IP_SUM:bigint,UUID_SUM:bigint,VIRT_N:int,OUT_N:int,IN_N:int,EARLY_N:int>"
+    # Most partials are counts of a code. They are counted apart, so that a task doesn't hold the empty sums of each.
+    entries = F.array(
+        F.struct(F.lit("channel").alias("KIND"), F.col("CHANNEL_CODE").alias("CODE")),
+        F.struct(F.lit("trn").alias("KIND"), F.col("TRN_CODE").alias("CODE")),
     )
+    codes = keyed.select(*ACCOUNT_KEY, F.inline(entries)).where(F.col("CODE").isNotNull())
+    counts = codes.groupBy(*FEATURE_PARTIAL_KEYS).agg(F.count(F.lit(1)).alias("N"))
+    totals = totals.select(*ACCOUNT_KEY, F.lit("all").alias("KIND"), F.lit(None).cast("int").alias("CODE"), *_SUMS)
+    return totals.unionByName(counts, allowMissingColumns=True)
 
 
 def merge_feature_partials(partials: DataFrame) -> DataFrame:
-    """Add up partials that share (key, kind, code)."""
-    return partials.groupBy(*FEATURE_PARTIAL_KEYS).agg(
+    """Add up partials that share (key, kind, code).
+
+    They are dealt out by account first. Stored partials are small on disk and large in memory, and
+    few in a file share a key, so adding them up file by file would only fill the memory of its task.
+    """
+    return partials.repartition(*ACCOUNT_KEY).groupBy(*FEATURE_PARTIAL_KEYS).agg(
         *[F.sum(c).cast("decimal(38,2)" if c == "AMT_SUM" else "long").alias(c) for c in _SUMS]
     )
 

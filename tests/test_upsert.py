@@ -7,8 +7,9 @@ import datetime
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.aggregates import account_transaction_features
+from ledgerlens.operators.incremental import feature_partials, finalize_features, merge_feature_partials
 from ledgerlens.plans import features_sql, upsert
-from ledgerlens.session import job_dir, run_id
+from ledgerlens.session import job_dir, run_id, stored
 from tests.oracle import assert_matches
 
 CUTOFF = datetime.date(2025, 1, 20)
@@ -36,3 +37,13 @@ def test_repeated_and_corrected_load_days(spark, odd_dir):
     # The same number of rows on each day, but other amounts; then a day less.
     corrected = txn.withColumn("TX_AMT", (F.col("TX_AMT") * 2).cast("decimal(18,2)")).where("LOAD_TS < '2025-01-22' OR LOAD_TS >= '2025-01-23'")
     assert rows(upsert.run_daily_upsert(spark, corrected, table, CUTOFF)) == rows(account_transaction_features(corrected)) != first
+
+
+def test_stored_partials_are_dealt_out_before_they_are_added_up(spark):
+    row = "SELECT 1L TXN_ID, 'A' ACCT_NBR, 'C' CUST_ID, '10' TX_TIME, 1 DRCR, 5.00BD TX_AMT, 'X' OWN_TRANS_ID, 3 CHANNEL_CODE, " \
+          "4 TRN_CODE, 1 mb_check, 0 eb_check, 0 SAME_NUMBER_IP, 1 SAME_NUMBER_UUID"
+    partials = stored(feature_partials(spark.sql(row)))
+    features = finalize_features(merge_feature_partials(partials))
+    # One shuffle, by account: nothing is added up within a file, where few rows share a key.
+    assert features._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert features.select("TXN_COUNT", "CHANNEL_CODE", "TRN_CODE", "DRCR_OUT").collect() == [(1, 3, 4, 1)]
