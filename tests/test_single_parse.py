@@ -9,6 +9,7 @@ from ledgerlens.session import stored
 
 USES = {
     "outcome": lambda calls: calls.select("TXN_ID", "OUTCOME"),
+    "usable calls": lambda calls: calls.where("OUTCOME = 'ok'").select("TXN_ID", "RISK_SCORE"),
 }
 
 
