@@ -11,6 +11,7 @@ USES = {
     "outcome": lambda calls: calls.select("TXN_ID", "OUTCOME"),
     "usable calls": lambda calls: calls.where("OUTCOME = 'ok'").select("TXN_ID", "RISK_SCORE"),
     "verdict beside other columns": lambda calls: calls.where("OUTCOME = 'ok'").select("TXN_ID", "RISK_LABEL", "RISK_SCORE", "REPORT"),
+    "highest score by label": lambda calls: calls.where("OUTCOME = 'ok'").groupBy("RISK_LABEL").agg({"RISK_SCORE": "max"}),
 }
 
 
