@@ -13,6 +13,7 @@ USES = {
     "verdict beside other columns": lambda calls: calls.where("OUTCOME = 'ok'").select("TXN_ID", "RISK_LABEL", "RISK_SCORE", "REPORT"),
     "highest score by label": lambda calls: calls.where("OUTCOME = 'ok'").groupBy("RISK_LABEL").agg({"RISK_SCORE": "max"}),
     "failed calls": lambda calls: calls.where("OUTCOME <> 'ok'").select("TXN_ID", "OUTCOME"),
+    "calls by outcome": lambda calls: calls.groupBy("OUTCOME", "STATUS").count(),
 }
 
 
