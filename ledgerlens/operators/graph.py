@@ -14,19 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import hot_keys_by_count, salted_join
+from ledgerlens.session import stored
+
+
+def transfer_pairs(txn: DataFrame) -> DataFrame:
+    """Undirected edges (SRC, DST) with the lesser account first, one row per distinct pair of different accounts."""
+    a, b = F.col("ACCT_NBR"), F.col("OWN_TRANS_ACCT")
+    usable = txn.where(a.isNotNull() & b.isNotNull() & (a != b))
+    return usable.select(F.least(a, b).alias("SRC"), F.greatest(a, b).alias("DST")).distinct()
 
 
 def transfer_edges(txn: DataFrame) -> DataFrame:
     """Undirected edges (SRC, DST), both directions, one row per distinct pair of different accounts."""
-    a, b = F.col("ACCT_NBR"), F.col("OWN_TRANS_ACCT")
-    pairs = (
-        txn.where(a.isNotNull() & b.isNotNull() & (a != b))
-        .select(F.least(a, b).alias("LO"), F.greatest(a, b).alias("HI"))
-        .distinct()
-    )
-    return pairs.select(F.col("LO").alias("SRC"), F.col("HI").alias("DST")).unionByName(
-        pairs.select(F.col("HI").alias("SRC"), F.col("LO").alias("DST"))
-    )
+    pairs = transfer_pairs(txn)
+    return pairs.unionByName(pairs.select(F.col("DST").alias("SRC"), F.col("SRC").alias("DST")))
 
 
 def transfer_nodes(txn: DataFrame) -> DataFrame:
@@ -40,40 +41,31 @@ def transfer_nodes(txn: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """NODE, COMPONENT (least node of its component) and SIZE, by min-label propagation with pointer jumping.
-
-    Each round sets every node's label to the least label among itself and its
-    neighbours, then jumps each label to its own label's label, which roughly
-    halves the remaining distances per round. Labels only decrease and stay
-    inside the component, so the fixed point is the component minimum. The
-    round's "did anything change" flag is computed in the same aggregation, and
-    each round is checkpointed once, so a round costs three shuffles and a scan.
+    """NODE, COMPONENT (least node of its component) and SIZE, by contracting the graph until no edge is left.
+
+    Each round merges every node into the one of its neighbourhood (itself included) that comes first in
+    an order drawn anew for the round. Edges are then carried over to the merged nodes, where
+    most of them coincide or vanish, so later rounds work on a small rest of the graph. An edge
+    may be given in one direction or in both.
     """
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select("NODE", F.col("NODE").alias("LABEL")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        own = labels.select("NODE", "LABEL", F.col("LABEL").alias("OWN"))
-        from_neighbours = edges.join(labels, edges.SRC == labels.NODE).select(
-            F.col("DST").alias("NODE"), "LABEL", F.lit(None).cast("string").alias("OWN")
-        )
-        best = own.unionByName(from_neighbours).groupBy("NODE").agg(
-            F.min("LABEL").alias("LABEL"), F.max("OWN").alias("OWN")
-        )
-        hop = best.select(F.col("NODE").alias("L_NODE"), F.col("LABEL").alias("L_LABEL"))
-        jumped = best.join(hop, best.LABEL == hop.L_NODE, "left").select(
-            "NODE",
-            F.least(F.col("LABEL"), F.coalesce(F.col("L_LABEL"), F.col("LABEL"))).alias("LABEL"),
-            "OWN",
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.where(F.col("LABEL") != F.col("OWN")).limit(1).count()
-        labels = jumped.select("NODE", "LABEL")
-        if changed == 0:
+    labels = nodes.select("NODE", F.col("NODE").alias("LABEL"))
+    edges = stored(edges.select("SRC", "DST").where("SRC <> DST"))
+    for number in range(max_iterations):
+        if edges.isEmpty():
             break
+        place = lambda c: F.struct(F.xxhash64(F.lit(number), c).alias("AT"), F.col(c).alias("INTO"))
+        ends = edges.select("SRC", place("DST").alias("P")).unionByName(edges.select(F.col("DST").alias("SRC"), place("SRC").alias("P")))
+        first = ends.groupBy("SRC").agg(F.min("P").alias("P"))
+        merged = stored(first.select(F.col("SRC").alias("OLD"), F.least("P", place("SRC"))["INTO"].alias("INTO")))
+        for end in ("SRC", "DST"):
+            other = "DST" if end == "SRC" else "SRC"
+            edges = edges.join(merged, edges[end] == merged.OLD).select(F.col("INTO").alias(end), other)
+        edges = stored(edges.where("SRC <> DST").select(F.least("SRC", "DST").alias("SRC"), F.greatest("SRC", "DST").alias("DST")).distinct())
+        labels = stored(labels.join(merged, labels.LABEL == merged.OLD, "left").select("NODE", F.coalesce("INTO", "LABEL").alias("LABEL")))
     else:
         raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    sizes = labels.groupBy("LABEL").agg(F.count(F.lit(1)).alias("SIZE"))
-    return labels.join(sizes, "LABEL").select("NODE", F.col("LABEL").alias("COMPONENT"), "SIZE")
+    components = labels.groupBy("LABEL").agg(F.min("NODE").alias("COMPONENT"), F.count(F.lit(1)).alias("SIZE"))
+    return labels.join(components, "LABEL").select("NODE", "COMPONENT", "SIZE")
 
 
 def weighted_pagerank(

@@ -15,7 +15,7 @@ def transfer_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each account node with the least node of its connected transfer ring and the ring's size."""
     work_root(spark)
     txn = src.read_transactions(spark, tables_dir).select("ACCT_NBR", "OWN_TRANS_ACCT")
-    return graph.connected_components(graph.transfer_nodes(txn), graph.transfer_edges(txn))
+    return graph.connected_components(graph.transfer_nodes(txn), graph.transfer_pairs(txn))
 
 
 def money_flows(txn: DataFrame) -> DataFrame:

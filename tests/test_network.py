@@ -8,6 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from ledgerlens.operators import graph
 from ledgerlens.plans import network, sketches
 
 
@@ -182,3 +183,12 @@ def test_reported_funds_on_the_tables(spark, odd_dir):
     alerts = spark.read.parquet(f"{odd_dir}/alert_accts.parquet").where("DATA_DT IS NOT NULL AND ACCT_NBR IS NOT NULL")
     got = network.trace_reported_funds(spark, odd_dir).collect()
     assert {r.NODE: (r.TAINT_DAY, r.TAINTED_IN) for r in got} == funds_by_hand(transfers, {r.ACCT_NBR for r in alerts.collect()})
+
+
+def test_components_of_edges_given_once(spark):
+    """A long chain, whose edges are given in one direction only, and a node without edges."""
+    nodes = spark.range(41).selectExpr("format_string('%03d', id) AS NODE")
+    edges = spark.range(39).selectExpr("format_string('%03d', id + 1) AS SRC", "format_string('%03d', id) AS DST")
+    found = {r.NODE: (r.COMPONENT, r.SIZE) for r in graph.connected_components(nodes, edges.where("SRC <> '020'")).collect()}
+    expected = {f"{i:03d}": ("000", 20) if i < 20 else ("020", 20) for i in range(40)} | {"040": ("040", 1)}
+    assert found == expected
