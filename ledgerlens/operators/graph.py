@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ledgerlens.operators.joins import hot_keys_by_count, salted_join
 from ledgerlens.session import stored
@@ -87,39 +88,40 @@ def weighted_pagerank(
     if n == 0:
         return nodes.select("NODE", F.lit(None).cast("double").alias("RANK"))
     out_weight = edges.groupBy("SRC").agg(F.sum("WEIGHT").alias("OUT_W"))
-    transitions = edges.join(out_weight, "SRC").select(
-        "SRC", "DST", (F.col("WEIGHT") / F.col("OUT_W")).alias("P")
-    ).checkpoint(eager=True)
+    transitions = edges.join(out_weight, "SRC").select("SRC", "DST", (F.col("WEIGHT") / F.col("OUT_W")).alias("P"))
+    # Kept dealt out by sender, so that a round sends ranks to the transitions and not the other way round.
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    transitions = stored(transitions).repartition(parts, "SRC").persist(StorageLevel.DISK_ONLY)
     has_out = out_weight.select(F.col("SRC").alias("NODE"), F.lit(False).alias("DANGLING"))
-    ranks = (
+    ranks = stored(
         nodes.join(has_out, "NODE", "left")
         .select("NODE", F.coalesce(F.col("DANGLING"), F.lit(True)).alias("DANGLING"), F.lit(1.0 / n).alias("RANK"))
-        .checkpoint(eager=True)
     )
     lost = ranks.where("DANGLING").agg(F.sum("RANK")).first()[0] or 0.0
-    for _ in range(max_iterations):
-        base = (1.0 - damping) / n + damping * lost / n
-        flow = (
-            transitions.join(ranks, transitions.SRC == ranks.NODE)
-            .groupBy("DST")
-            .agg(F.sum(F.col("RANK") * F.col("P")).alias("IN_RANK"))
-        )
-        new = ranks.join(flow, ranks.NODE == flow.DST, "left").select(
-            "NODE",
-            "DANGLING",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("IN_RANK"), F.lit(0.0))).alias("RANK"),
-            F.col("RANK").alias("OLD"),
-        ).checkpoint(eager=True)
-        delta, lost = new.agg(
-            F.max(F.abs(F.col("RANK") - F.col("OLD")) / F.col("RANK")),
-            F.coalesce(F.sum(F.when(F.col("DANGLING"), F.col("RANK"))), F.lit(0.0)),
-        ).first()
-        ranks = new.select("NODE", "DANGLING", "RANK")
-        if delta < tolerance:
-            break
-    else:
-        raise RuntimeError(f"PageRank did not converge in {max_iterations} rounds")
-    return ranks.select("NODE", "RANK")
+    try:
+        for _ in range(max_iterations):
+            base = (1.0 - damping) / n + damping * lost / n
+            flow = (
+                transitions.join(ranks, transitions.SRC == ranks.NODE)
+                .groupBy("DST")
+                .agg(F.sum(F.col("RANK") * F.col("P")).alias("IN_RANK"))
+            )
+            new = stored(ranks.join(flow, ranks.NODE == flow.DST, "left").select(
+                "NODE",
+                "DANGLING",
+                (F.lit(base) + F.lit(damping) * F.coalesce(F.col("IN_RANK"), F.lit(0.0))).alias("RANK"),
+                F.col("RANK").alias("OLD"),
+            ))
+            delta, lost = new.agg(
+                F.max(F.abs(F.col("RANK") - F.col("OLD")) / F.col("RANK")),
+                F.coalesce(F.sum(F.when(F.col("DANGLING"), F.col("RANK"))), F.lit(0.0)),
+            ).first()
+            ranks = new.select("NODE", "DANGLING", "RANK")
+            if delta < tolerance:
+                return ranks.select("NODE", "RANK")
+    finally:
+        transitions.unpersist()
+    raise RuntimeError(f"PageRank did not converge in {max_iterations} rounds")
 
 
 def hop_distances(sources: DataFrame, edges: DataFrame, max_hops: int = 3) -> DataFrame:

@@ -192,3 +192,11 @@ def test_components_of_edges_given_once(spark):
     found = {r.NODE: (r.COMPONENT, r.SIZE) for r in graph.connected_components(nodes, edges.where("SRC <> '020'")).collect()}
     expected = {f"{i:03d}": ("000", 20) if i < 20 else ("020", 20) for i in range(40)} | {"040": ("040", 1)}
     assert found == expected
+
+
+def test_pagerank_releases_its_transitions(spark):
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "NODE string")
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("b", "c", 1.0)], "SRC string, DST string, WEIGHT double")
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert abs(sum(r.RANK for r in graph.weighted_pagerank(nodes, edges).collect()) - 1) < 1e-9
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
