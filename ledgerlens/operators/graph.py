@@ -3,9 +3,9 @@
 Nodes are account strings; edges come from transactions. Each iteration is a
 join of the edge list with the current per-node values and a ``groupBy`` per
 node, so the work is spread by node across the cluster and a hub account with
-many neighbours is pre-aggregated map-side. Lineage is cut with reliable
-``checkpoint()`` (to ``spark.checkpoint.dir``), so a lost executor recomputes at
-most the iterations since the last checkpoint.
+many neighbours is pre-aggregated map-side. Lineage is cut by storing
+each iteration's result on shared storage, so a lost executor recomputes at most
+the iteration under way.
 """
 
 from __future__ import annotations
