@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerlens.operators.scoring import score_outcomes
+from ledgerlens.plans import case_sheet, scoring
 from ledgerlens.session import stored
 
 USES = {
@@ -25,3 +26,10 @@ def test_each_reply_is_parsed_once(spark, use):
     used = USES[use](score_outcomes(replies))
     assert used._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
     assert used.count() > 0
+
+
+@pytest.mark.parametrize("job", [case_sheet.account_case_sheet])
+def test_bodies_are_read_before_anything_is_shuffled(spark, tiny_dir, job):
+    plan = job(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    latest = [line for line in plan if "Aggregate" in line and "CALL_TS" in line]
+    assert latest and not any("BODY" in line for line in latest)
