@@ -28,7 +28,7 @@ def test_each_reply_is_parsed_once(spark, use):
     assert used.count() > 0
 
 
-@pytest.mark.parametrize("job", [case_sheet.account_case_sheet, scoring.risk_label_by_account])
+@pytest.mark.parametrize("job", [case_sheet.account_case_sheet, scoring.risk_label_by_account, scoring.scorer_backtest])
 def test_bodies_are_read_before_anything_is_shuffled(spark, tiny_dir, job):
     plan = job(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     latest = [line for line in plan if "Aggregate" in line and "CALL_TS" in line]
