@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.operators.scoring import score_outcomes
+from ledgerlens.operators.scoring import latest_replies, latest_verdicts, score_outcomes
 from ledgerlens.plans import case_sheet, scoring
 from ledgerlens.session import stored
 
@@ -33,3 +33,17 @@ def test_bodies_are_read_before_anything_is_shuffled(spark, tiny_dir, job):
     plan = job(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     latest = [line for line in plan if "Aggregate" in line and "CALL_TS" in line]
     assert latest and not any("BODY" in line for line in latest)
+
+
+def test_latest_verdicts_are_those_of_the_latest_replies(spark):
+    # Replies made up for this test.
+    body = '{"risk_label": %s, "risk_score": %s, "explanation": null}'
+    calls = [
+        (1, 1, 200, body % ('"high"', 0.5)), (1, 2, 500, "down"), (2, 1, None, None), (2, 2, 200, body % ('"high"', 1)), (3, 1, 200, body % ('["high"]', 0.25)),
+        (4, 1, 200, body % ("null", 0.5)), (5, 1, 200, body % ('"high"', '"0.5"')), (6, 1, 200, body % ('"high"', 0.5) + " 7"),
+    ]
+    replies = spark.createDataFrame([(*c, None) for c in calls], "TXN_ID long, CALL_TS int, STATUS int, BODY string, ERROR string")
+    whole = score_outcomes(latest_replies(replies)).selectExpr("TXN_ID", "OUTCOME", "RISK_SCORE", "coalesce(RISK_LABEL = 'high', false)", "CALLS")
+    short = latest_verdicts(replies).selectExpr("TXN_ID", "OUTCOME", "RISK_SCORE", "coalesce(HIGH, false)", "CALLS")
+    assert sorted(short.collect()) == sorted(whole.collect())
+    assert [r.TXN_ID for r in short.where("OUTCOME = 'ok'").orderBy("TXN_ID").collect()] == [2, 3, 4]
