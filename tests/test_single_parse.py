@@ -28,6 +28,14 @@ def test_each_reply_is_parsed_once(spark, use):
     assert used.count() > 0
 
 
+def test_fields_that_nobody_asks_for_are_not_read(spark):
+    # A reply made up for this test.
+    replies = stored(spark.createDataFrame([(1, 200, '{"risk_label": 1.50, "risk_score": 1, "explanation": []}', None)], "TXN_ID long, STATUS int, BODY string, ERROR string"))
+    plan = lambda column: score_outcomes(replies).select(column)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" in plan("RISK_LABEL")
+    assert "regexp_extract_all" not in plan("OUTCOME")
+
+
 @pytest.mark.parametrize("job", [case_sheet.account_case_sheet, scoring.risk_label_by_account, scoring.scorer_backtest])
 def test_bodies_are_read_before_anything_is_shuffled(spark, tiny_dir, job):
     plan = job(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
