@@ -46,15 +46,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
 
     Each round merges every node into the one of its neighbourhood (itself included) that comes first in
     an order drawn anew for the round. Edges are then carried over to the merged nodes, where
-    most of them coincide or vanish, so later rounds work on a small rest of the graph. An edge
+    most of them coincide or vanish, so later rounds work on a small rest of the graph. Where each node
+    ends is looked up at last, from the smallest rest back to the whole graph. An edge
     may be given in one direction or in both.
     """
-    labels = nodes.select("NODE", F.col("NODE").alias("LABEL"))
+    rounds = []
     edges = stored(edges.select("SRC", "DST").where("SRC <> DST"))
     for number in range(max_iterations):
         if edges.isEmpty():
             break
-        place = lambda c: F.struct(F.xxhash64(F.lit(number), c).alias("AT"), F.col(c).alias("INTO"))
+        place = lambda c: F.struct(F.hash(F.lit(number), c).alias("AT"), F.col(c).alias("INTO"))
         ends = edges.select("SRC", place("DST").alias("P")).unionByName(edges.select(F.col("DST").alias("SRC"), place("SRC").alias("P")))
         first = ends.groupBy("SRC").agg(F.min("P").alias("P"))
         merged = stored(first.select(F.col("SRC").alias("OLD"), F.least("P", place("SRC"))["INTO"].alias("INTO")))
@@ -62,9 +63,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
             other = "DST" if end == "SRC" else "SRC"
             edges = edges.join(merged, edges[end] == merged.OLD).select(F.col("INTO").alias(end), other)
         edges = stored(edges.where("SRC <> DST").select(F.least("SRC", "DST").alias("SRC"), F.greatest("SRC", "DST").alias("DST")).distinct())
-        labels = stored(labels.join(merged, labels.LABEL == merged.OLD, "left").select("NODE", F.coalesce("INTO", "LABEL").alias("LABEL")))
+        rounds.append(merged)
     else:
         raise RuntimeError(f"components did not converge in {max_iterations} rounds")
+    found = nodes.where("false").select(F.col("NODE").alias("OLD"), F.col("NODE").alias("LABEL"))
+    for merged in reversed(rounds):
+        later = found.withColumnRenamed("OLD", "INTO")
+        found = merged.join(later, "INTO", "left").select("OLD", F.coalesce("LABEL", "INTO").alias("LABEL"))
+    labels = stored(nodes.join(found.withColumnRenamed("OLD", "NODE"), "NODE", "left").select("NODE", F.coalesce("LABEL", "NODE").alias("LABEL")))
     components = labels.groupBy("LABEL").agg(F.min("NODE").alias("COMPONENT"), F.count(F.lit(1)).alias("SIZE"))
     return labels.join(components, "LABEL").select("NODE", "COMPONENT", "SIZE")
 

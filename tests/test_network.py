@@ -200,3 +200,15 @@ def test_pagerank_releases_its_transitions(spark):
     kept = spark.sparkContext._jsc.getPersistentRDDs().size()
     assert abs(sum(r.RANK for r in graph.weighted_pagerank(nodes, edges).collect()) - 1) < 1e-9
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
+def test_components_store_the_label_of_each_node_once(spark, monkeypatch):
+    tables = []
+    store = graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df: tables.append(df.columns) or store(df))
+    nodes = spark.range(65).selectExpr("cast(id as string) AS NODE")
+    chain = spark.range(63).selectExpr("cast(id as string) AS SRC", "cast(id + 1 as string) AS DST")
+    found = graph.connected_components(nodes, chain)
+    assert {(r.COMPONENT, r.SIZE) for r in found.collect()} == {("0", 64), ("64", 1)}
+    assert tables.count(["OLD", "INTO"]) > 1
+    assert sum("NODE" in columns for columns in tables) == 1
